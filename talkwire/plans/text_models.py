@@ -297,6 +297,16 @@ def tfidf_vectors(train: DataFrame, test: DataFrame) -> tuple[DataFrame, list[st
     return normed.select("split", "id", "features"), vocab
 
 
+def count_vectors(train: DataFrame, test: DataFrame) -> tuple[DataFrame, list[str]]:
+    """(split, id, features) sparse term-count vectors over the training vocabulary in term order."""
+    vocab = vocabulary_list(term_counts_of(train, None))
+    docs = train.select(F.lit("train").alias("split"), "id", "comment_text").unionByName(
+        test.select(F.lit("test").alias("split"), "id", "comment_text")
+    ).select("split", "id", vz.word_terms(F.col("comment_text")).alias("_terms"))
+    cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="_terms", outputCol="features")
+    return cv.transform(docs).select("split", "id", "features"), vocab
+
+
 def _per_label_linear(spark, data_dir, make_estimator, output):
     train, test = train_rows(spark, data_dir), test_rows(spark, data_dir)
     vecs, _ = tfidf_vectors(train, test)
