@@ -63,7 +63,43 @@ from l a join l b on a.id = b.id
 group by a.label, b.label
 """
 
+WORD_COUNT_SQL = """
+select id, len(regexp_extract_all(comment_text, '[^\\s\\x{0b}\\x{85}\\p{Z}\\x{1c}-\\x{1f}]+'))::int as num_words
+from (select distinct on (id) id, comment_text from comments) where comment_text is not null
+"""
+
+TERM_COUNTS_SQL = """
+with train as (
+  select distinct on (id) id, comment_text from comments
+  where comment_text is not null and toxic is not null and severe_toxic is not null and obscene is not null
+    and threat is not null and insult is not null and identity_hate is not null
+), test as (select id, comment_text from comments_test where comment_text is not null),
+tr as (select 'train' as split, id, unnest(regexp_extract_all(lower(comment_text), '[\\p{L}\\p{N}_]{2,}')) as term from train),
+te as (select 'test' as split, id, unnest(regexp_extract_all(lower(comment_text), '[\\p{L}\\p{N}_]{2,}')) as term from test),
+vocab as (select distinct term from tr)
+select split, id, term, count(*)::bigint as count from tr group by all
+union all
+select split, id, term, count(*)::bigint from te where term in (select term from vocab) group by all
+"""
+
+MISSING_VALUE_PROFILE_SQL = """
+select column_name, position::int as position, missing_pct from (
+  select 'id' as column_name, 1 as position, 100.0 * count(*) filter (where id is null) / count(*) as missing_pct from comments
+  union all select 'row_index', 2, 100.0 * count(*) filter (where row_index is null) / count(*) from comments
+  union all select 'comment_text', 3, 100.0 * count(*) filter (where comment_text is null) / count(*) from comments
+  union all select 'toxic', 4, 100.0 * count(*) filter (where toxic is null) / count(*) from comments
+  union all select 'severe_toxic', 5, 100.0 * count(*) filter (where severe_toxic is null) / count(*) from comments
+  union all select 'obscene', 6, 100.0 * count(*) filter (where obscene is null) / count(*) from comments
+  union all select 'threat', 7, 100.0 * count(*) filter (where threat is null) / count(*) from comments
+  union all select 'insult', 8, 100.0 * count(*) filter (where insult is null) / count(*) from comments
+  union all select 'identity_hate', 9, 100.0 * count(*) filter (where identity_hate is null) / count(*) from comments
+)
+"""
+
 ORACLE_SQL = {
+    "word_count": WORD_COUNT_SQL,
+    "term_counts": TERM_COUNTS_SQL,
+    "missing_value_profile": MISSING_VALUE_PROFILE_SQL,
     "label_summary": LABEL_SUMMARY_SQL,
     "first_n_rows": FIRST_N_ROWS_SQL,
     "filter_by_label": FILTER_BY_LABEL_SQL,
