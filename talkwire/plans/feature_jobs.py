@@ -320,3 +320,26 @@ def test_feature_table(spark: SparkSession, data_dir: str, out_path: str | None
     path = out_path or work_path(spark, "test_feature_table")
     table.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- spelling
+
+def word_rank_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from talkwire.operators import spelling as sp
+
+    return sp.word_rank_table(_docs(spark, data_dir).where(F.col("comment_text").isNotNull()))
+
+
+def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from talkwire.operators import spelling as sp
+
+    words = sp.corpus_words(_docs(spark, data_dir).where(F.col("comment_text").isNotNull()))
+    return sp.spelling_suggestions(words, _lex(spark, data_dir, "spelling_ranks"))
+
+
+def apply_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    from talkwire.operators import spelling as sp
+
+    docs = _docs(spark, data_dir).where(tx.has_token(F.col("comment_text"))).select("id", "comment_text").cache()
+    corrections = sp.spelling_suggestions(sp.corpus_words(docs), _lex(spark, data_dir, "spelling_ranks"))
+    return sp.apply_spelling(docs, corrections)
