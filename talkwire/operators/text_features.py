@@ -1,10 +1,8 @@
 """Per-comment text features: emoji decoding, surface counts, flags and sentiment.
 
-Everything except sentiment is a projection of the row itself, so it runs inside one
-stage with no shuffle. Sentiment looks words up in a word-score table through a
-broadcast hash join on exploded tokens, then sums back by document; the input is
-already hash-partitioned by id (after de-duplication), so that regrouping adds no
-exchange.
+Every feature is a projection of the row itself, so the whole stage runs without a
+shuffle. Lexicons with a checked size bound become literal arrays and maps; token
+sentiment scores are computed per token inside the row from the word-score map.
 """
 
 from __future__ import annotations
@@ -154,68 +152,80 @@ def surface_features(df: DataFrame, stop_words: list[str], happy, sad, text_col:
 
 # ---------------------------------------------------------------- sentiment
 
-def token_scores(docs: DataFrame, sentiment_words: DataFrame, tokens_col: str = "_w") -> DataFrame:
-    """One row per (id, pos, token) with its sentiment score.
+def sentiment_lookup(sentiment_words: DataFrame) -> Column:
+    """The word-score lexicon as a literal map (size-checked). Entries holding a space
+    can never equal a word and are left out."""
+    from talkwire.functions.lexicons import _bounded_collect
 
-    A token scores the sum over its lower-cased words (letter/digit/underscore runs with
-    inner hyphens). A word found in the lexicon takes its score; a hyphenated word that
-    is not found takes the sum of its parts. Lookups are a broadcast hash join against
-    the lexicon; entries holding a space can never equal a word and are dropped.
-    """
-    lex = sentiment_words.where(~F.col("word").contains(" ")).select(
-        F.col("word").alias("_key"), F.col("score").cast("double").alias("_score")
+    rows = _bounded_collect(
+        sentiment_words.where(~F.col("word").contains(" ")).select("word", "score"), "sentiment_words"
     )
-    toks = docs.select("id", F.posexplode(tokens_col).alias("pos", "token"))
-    words = toks.select(
-        "id", "pos", "token",
-        F.posexplode_outer(F.regexp_extract_all(F.lower("token"), F.lit(tx.SENTIMENT_WORD), F.lit(0))).alias("wpos", "word"),
-    )
-    # Each word is looked up whole and, when hyphenated, also part by part.
-    keys = words.select(
-        "id", "pos", "token", "wpos",
-        F.explode_outer(
-            F.when(
-                F.col("word").contains("-"),
-                F.concat(
-                    F.array(F.struct(F.lit(True).alias("whole"), F.col("word").alias("key"))),
-                    F.transform(F.split("word", "-"), lambda p: F.struct(F.lit(False).alias("whole"), p.alias("key"))),
-                ),
-            ).otherwise(F.array(F.struct(F.lit(True).alias("whole"), F.col("word").alias("key"))))
-        ).alias("k"),
-    )
-    scored = keys.join(F.broadcast(lex), F.col("k.key") == F.col("_key"), "left")
-    per_word = scored.groupBy("id", "pos", "token", "wpos").agg(
-        F.max(F.when(F.col("k.whole"), F.col("_score"))).alias("whole"),
-        F.sum(F.when(~F.col("k.whole"), F.col("_score"))).alias("parts"),
-    )
-    per_token = per_word.groupBy("id", "pos", "token").agg(
-        F.sum(F.coalesce("whole", "parts", F.lit(0.0))).alias("score")
+    return tx.map_literal(sorted((r.word, float(r.score)) for r in rows))
+
+
+def token_score(tok: Column, lookup: Column) -> Column:
+    """Sum over the token's lower-cased words of their score; a hyphenated word that is
+    not listed scores the sum of its parts; unlisted words score 0."""
+    words = F.regexp_extract_all(F.lower(tok), F.lit(tx.SENTIMENT_WORD), F.lit(0))
+    return F.aggregate(
+        words,
+        F.lit(0.0),
+        lambda acc, w: acc + F.coalesce(
+            F.element_at(lookup, w),
+            F.aggregate(F.split(w, "-"), F.lit(0.0), lambda a, p: a + F.coalesce(F.element_at(lookup, p), F.lit(0.0))),
+        ),
     )
-    return per_token.select("id", F.col("pos").cast("int").alias("pos"), "token", "score")
 
 
-def sentiment_features(scores: DataFrame) -> DataFrame:
-    """Per-document sentiment statistics over all token scores, zeros included."""
-    agg = scores.groupBy("id").agg(
-        F.count("*").alias("_n"),
-        F.sum("score").alias("afinn_sum"),
-        F.avg("score").alias("afinn_mean"),
-        F.max("score").alias("afinn_max"),
-        F.min("score").alias("afinn_min"),
-        F.stddev_pop("score").alias("afinn_std"),
-        F.count_if(F.col("score") != 0).cast("int").alias("afinn_num"),
-        F.count_if(F.col("score") > 0).cast("int").alias("afinn_num_pos"),
-        F.count_if(F.col("score") < 0).cast("int").alias("afinn_num_neg"),
+def with_token_scores(docs: DataFrame, lookup: Column, tokens_col: str = "_w") -> DataFrame:
+    """Add ``_sc``: one score per token, computed inside the row (no shuffle)."""
+    return docs.withColumn("_sc", F.transform(tokens_col, lambda tok: token_score(tok, lookup)))
+
+
+def token_scores(docs: DataFrame, sentiment_words: DataFrame, tokens_col: str = "_w") -> DataFrame:
+    """One row per (id, pos, token) with its sentiment score."""
+    scored = with_token_scores(docs, sentiment_lookup(sentiment_words), tokens_col)
+    return scored.select("id", F.posexplode(F.arrays_zip(F.col(tokens_col).alias("token"), F.col("_sc").alias("score"))).alias("pos", "z")).select(
+        "id", F.col("pos").cast("int").alias("pos"), F.col("z.token").alias("token"), F.col("z.score").alias("score")
     )
+
+
+SENTIMENT_COLUMNS = [
+    "afinn_sum", "afinn_mean", "afinn_max", "afinn_min", "afinn_std",
+    "afinn_num", "afinn_num_pos", "afinn_num_neg",
+    "afinn_per_word", "afinn_pos_per_word", "afinn_neg_per_word", "afinn_neg_per_pos",
+]
+
+
+def sentiment_columns(scored: DataFrame) -> DataFrame:
+    """Add the twelve sentiment statistics from the per-token score array ``_sc``."""
+    sc = F.col("_sc")
+    staged = scored.withColumn("_n", F.size(sc)).withColumn(
+        "afinn_sum", F.aggregate(sc, F.lit(0.0), lambda a, x: a + x)
+    ).withColumn("afinn_mean", tx.ratio(F.col("afinn_sum"), F.col("_n")))
     n = F.col("_n").cast("double") + F.lit(0.0001)
-    return agg.select(
-        "id", "afinn_sum", "afinn_mean", "afinn_max", "afinn_min", "afinn_std",
-        "afinn_num", "afinn_num_pos", "afinn_num_neg",
+    out = staged.select(
+        "*",
+        F.array_max(sc).alias("afinn_max"),
+        F.array_min(sc).alias("afinn_min"),
+        F.sqrt(tx.ratio(F.aggregate(sc, F.lit(0.0), lambda a, x: a + (x - F.col("afinn_mean")) * (x - F.col("afinn_mean"))), F.col("_n"))).alias("afinn_std"),
+        tx.count_where(sc, lambda x: x != 0).alias("afinn_num"),
+        tx.count_where(sc, lambda x: x > 0).alias("afinn_num_pos"),
+        tx.count_where(sc, lambda x: x < 0).alias("afinn_num_neg"),
+    )
+    return out.select(
+        "*",
         (F.col("afinn_num") / n).alias("afinn_per_word"),
         (F.col("afinn_num_pos") / n).alias("afinn_pos_per_word"),
         (F.col("afinn_num_neg") / n).alias("afinn_neg_per_word"),
         (F.col("afinn_num_pos") / (F.col("afinn_num_neg").cast("double") + F.lit(0.0001))).alias("afinn_neg_per_pos"),
-    )
+    ).drop("_n")
+
+
+def sentiment_features(scores: DataFrame) -> DataFrame:
+    """Per-document sentiment statistics from long (id, pos, token, score) rows."""
+    agg = scores.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("pos", "score"))).alias("_z"))
+    return sentiment_columns(agg.select("id", F.transform("_z", lambda z: z["score"]).alias("_sc"))).select("id", *SENTIMENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- the first feature stage
@@ -251,9 +261,8 @@ def raw_text_features(
     sad = emoticon_rows(emoticons, "sad")
     keep = [c for c in passthrough if c != "comment_text"]
     base = decoded_token_rows(docs, emoji_names, keep=keep)
-    feats = surface_features(base, stop, happy, sad, text_col="t")
-    senti = sentiment_features(token_scores(base, sentiment_words))
-    joined = feats.join(senti, "id", "left")
+    scored = with_token_scores(base, sentiment_lookup(sentiment_words))
+    joined = surface_features(sentiment_columns(scored), stop, happy, sad, text_col="t")
     out_cols = []
     for c in passthrough:
         out_cols.append(F.col("t").alias("comment_text") if c == "comment_text" else F.col(c))

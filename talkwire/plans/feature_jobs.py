@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from talkwire import LABELS
 from talkwire.functions import text as tx
-from talkwire.functions.lexicons import emoji_pairs, emoticon_rows, slang_pairs, stop_word_list
+from talkwire.functions.lexicons import emoticon_rows, slang_pairs, stop_word_list
 from talkwire.operators import cleaning as cl
 from talkwire.operators import profile, rows
 from talkwire.operators import text_features as tf
@@ -204,13 +204,18 @@ def token_sentiment(spark, data_dir):
     return tf.token_scores(_decoded(spark, data_dir), _lex(spark, data_dir, "sentiment_words"))
 
 
+def _sentiment(spark, data_dir):
+    lookup = tf.sentiment_lookup(_lex(spark, data_dir, "sentiment_words"))
+    return tf.sentiment_columns(tf.with_token_scores(_decoded(spark, data_dir), lookup))
+
+
 def sentiment_stats(spark, data_dir):
-    s = tf.sentiment_features(token_sentiment(spark, data_dir))
+    s = _sentiment(spark, data_dir)
     return s.select("id", "afinn_sum", "afinn_mean", "afinn_max", "afinn_min", "afinn_std")
 
 
 def sentiment_polarity(spark, data_dir):
-    s = tf.sentiment_features(token_sentiment(spark, data_dir))
+    s = _sentiment(spark, data_dir)
     return s.select(
         "id", "afinn_num", "afinn_num_pos", "afinn_num_neg",
         "afinn_per_word", "afinn_pos_per_word", "afinn_neg_per_word", "afinn_neg_per_pos",
