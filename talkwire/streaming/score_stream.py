@@ -35,6 +35,7 @@ def comment_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet"
     return (
         spark.readStream.schema(COMMENTS_TEST_SCHEMA)
         .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(source_dir)
     )
