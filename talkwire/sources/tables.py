@@ -103,12 +103,27 @@ def read_comments_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .schema(COMMENTS_SCHEMA)
         .csv(path)
     )
 
 
+def write_comments_csv(df: DataFrame, path: str) -> None:
+    """Write a comment table as a quoted, multi-line-safe CSV export with a header row."""
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("quoteAll", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def distinct_comments(comments: DataFrame) -> DataFrame:
     """One row per id. Rows equal in id are copies of each other, so any copy may be kept.
 
