@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkwire import LABELS
+from talkwire import LABELS, storage
 from talkwire.functions import text as tx
 from talkwire.sources.tables import distinct_comments
 
@@ -29,18 +29,17 @@ def validation_reason(df: DataFrame) -> DataFrame:
 def load_comments(comments: DataFrame, clean_path: str | None = None, quarantine_path: str | None = None):
     """Validate the export, drop exact repeats and split it into clean rows and a quarantine.
 
-    Returns ``(clean, quarantine)``. When paths are given both tables are written as
-    Parquet (replacing earlier runs) and the written clean table is returned, so later
-    jobs start from storage rather than from this lineage.
+    Returns ``(clean, quarantine)``. When paths are given both tables are published as
+    new snapshots (see ``talkwire.storage``) and the written clean table is returned, so
+    later jobs start from storage rather than from this lineage.
     """
     checked = validation_reason(comments.dropDuplicates())
     clean = checked.where(F.col("reason").isNull()).select(*COMMENT_COLUMNS).dropDuplicates(["id"])
     quarantine = checked.where(F.col("reason").isNotNull())
     if quarantine_path:
-        quarantine.write.mode("overwrite").parquet(quarantine_path)
+        storage.publish(quarantine, quarantine_path)
     if clean_path:
-        clean.write.mode("overwrite").parquet(clean_path)
-        clean = clean.sparkSession.read.parquet(clean_path)
+        clean = storage.publish(clean, clean_path)
     return clean, quarantine
 
 

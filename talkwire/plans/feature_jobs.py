@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkwire import LABELS
+from talkwire import LABELS, storage
 from talkwire.functions import text as tx
 from talkwire.functions.lexicons import emoticon_rows, slang_pairs, stop_word_list
 from talkwire.operators import cleaning as cl
@@ -323,8 +323,7 @@ def test_feature_table(spark: SparkSession, data_dir: str, out_path: str | None
     docs = tb.read_comments_test(spark, data_dir)
     table = feature_table(spark, data_dir, docs, ["id", "comment_text"])
     path = out_path or work_path(spark, "test_feature_table")
-    table.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return storage.publish(table, path)
 
 
 # ---------------------------------------------------------------- spelling

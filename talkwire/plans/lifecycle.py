@@ -11,6 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talkwire import storage
 from talkwire.functions import text as tx
 from talkwire.operators import text_features as tf
 from talkwire.operators import vectorize as vz
@@ -52,27 +53,14 @@ def small_feature_table(docs: DataFrame, emoji_names: DataFrame, version: str) -
     )
 
 
-def _snapshots(root: str) -> list[int]:
-    if not os.path.isdir(root):
-        return []
-    return sorted(int(n.split("=", 1)[1]) for n in os.listdir(root) if n.startswith("snapshot="))
-
-
 def read_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """The latest snapshot of a feature table written by ``write_feature_table`` / ``upsert_features``."""
-    snaps = _snapshots(root)
-    if not snaps:
-        raise FileNotFoundError(f"no feature table under {root}")
-    return spark.read.parquet(os.path.join(root, f"snapshot={snaps[-1]}"))
+    """The newest committed snapshot of a feature table."""
+    return storage.read_latest(spark, root)
 
 
 def write_feature_table(df: DataFrame, root: str) -> DataFrame:
-    """Write ``df`` as the next snapshot and return it read back from storage."""
-    snaps = _snapshots(root)
-    nxt = snaps[-1] + 1 if snaps else 0
-    path = os.path.join(root, f"snapshot={nxt}")
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Publish ``df`` as the next snapshot and return it read back from storage."""
+    return storage.publish(df, root)
 
 
 def upsert_features(spark: SparkSession, root: str, batch_docs: DataFrame, emoji_names: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from talkwire import LABELS
+from talkwire import LABELS, storage
 from talkwire.functions import text as tx
 from talkwire.functions.lexicons import stop_word_list
 from talkwire.operators import evaluate as ev
@@ -238,19 +238,17 @@ def compare_strategies(spark, data_dir, out_dir: str | None = None):
         p = te.select(F.lit(name).alias("strategy"), *te.columns)
         preds = p if preds is None else preds.unionByName(p)
     base = out_dir or work_path(spark, "compare_strategies")
-    preds.write.mode("overwrite").parquet(f"{base}/predictions")
-    metrics.write.mode("overwrite").parquet(f"{base}/metrics")
-    return spark.read.parquet(f"{base}/metrics")
+    storage.publish(preds, f"{base}/predictions")
+    return storage.publish(metrics, f"{base}/metrics")
 
 
 def prediction_table(spark, data_dir, out_path: str | None = None):
-    """The submission table (id and six 0/1 labels), written over any earlier run."""
+    """The submission table (id and six 0/1 labels), published as the newest snapshot of ``out_path``."""
     from talkwire.session import work_path
 
     preds = binary_relevance(spark, data_dir).select("id", *LABELS)
     path = out_path or work_path(spark, "prediction_table")
-    preds.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return storage.publish(preds, path)
 
 
 def held_out_evaluation(spark, data_dir, parts: int = 5, seed: int = 17):

@@ -114,7 +114,7 @@ def read_comments_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_comments_csv(df: DataFrame, path: str) -> None:
     """Write a comment table as a quoted, multi-line-safe CSV export with a header row."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("quoteAll", True)

@@ -1,20 +1,23 @@
 """Score comments arriving as files with a fitted binary-relevance model.
 
 The stream reads Parquet files with a declared schema, tracks progress in a checkpoint
-folder and writes every micro-batch to its own sink folder named after the batch id,
-replacing that folder when a batch is replayed. A restart from the checkpoint re-runs
-at most the unfinished batch with the same id and the same files, so the sink ends up
-with exactly one row per scored comment: no gaps, no repeats.
+folder and writes every micro-batch to its own sink folder named after the batch id.
+A restart from the checkpoint re-runs at most the unfinished batch with the same id
+and the same files; a batch whose folder is already committed is skipped, and an
+attempt that died before committing is left aside and written again under a fresh
+name. Readers take committed folders only, so the sink holds exactly one row per
+scored comment: no gaps, no repeats, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkwire import LABELS
+from talkwire import LABELS, storage
 from talkwire.operators import evaluate as ev
 from talkwire.operators import naive_bayes as nb
 from talkwire.operators import vectorize as vz
@@ -53,7 +56,12 @@ def run_scoring(
     """Drain the files now present under ``source_dir`` into ``sink_dir`` and stop."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        score_batch(model, batch).write.mode("overwrite").parquet(os.path.join(sink_dir, f"batch={batch_id}"))
+        prefix = f"batch={batch_id}"
+        for name in storage.child_names(spark, sink_dir):
+            if (name == prefix or name.startswith(prefix + "-")) and storage.committed(spark, os.path.join(sink_dir, name)):
+                return
+        target = os.path.join(sink_dir, f"{prefix}-{uuid.uuid4().hex[:8]}")
+        score_batch(model, batch).write.mode("errorifexists").parquet(target)
 
     query = (
         comment_stream(spark, source_dir, glob, files_per_trigger)
@@ -66,4 +74,12 @@ def run_scoring(
 
 
 def read_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.parquet(sink_dir).select("id", *LABELS)
+    """Union of the committed batch folders of a sink."""
+    folders = [
+        os.path.join(sink_dir, n)
+        for n in sorted(storage.child_names(spark, sink_dir))
+        if n.startswith("batch=") and storage.committed(spark, os.path.join(sink_dir, n))
+    ]
+    if not folders:
+        return spark.createDataFrame([], "id string, " + ", ".join(f"{l} int" for l in LABELS))
+    return spark.read.parquet(*folders).select("id", *LABELS)
