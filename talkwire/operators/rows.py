@@ -46,10 +46,16 @@ def load_comments(comments: DataFrame, clean_path: str | None = None, quarantine
 def first_n_rows(comments: DataFrame, n: int = 3000) -> DataFrame:
     """The first n distinct rows in saved order (row_index ascending).
 
-    Planned as a top-k (TakeOrderedAndProject): each task keeps its n best rows and
-    only those reach the final merge.
+    Copies share their row_index, so the n-th smallest distinct row_index bounds the
+    answer. It is found from the row_index column alone (a top-k over a shuffle of
+    8-byte keys); only rows at or below it, at most n distinct ones with their copies,
+    are then de-duplicated and sorted.
     """
-    return comments.dropDuplicates().orderBy("row_index").limit(n)
+    firsts = comments.select("row_index").where(F.col("row_index").isNotNull()).distinct().orderBy("row_index").limit(n)
+    bound = firsts.agg(F.max("row_index")).collect()[0][0]
+    if bound is None:
+        return comments.limit(0)
+    return comments.where(F.col("row_index") <= F.lit(bound)).dropDuplicates().orderBy("row_index").limit(n)
 
 
 def select_model_inputs(comments: DataFrame) -> DataFrame:
