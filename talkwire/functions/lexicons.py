@@ -59,3 +59,40 @@ def emoji_pairs(emoji_names: DataFrame) -> list[tuple[str, str]]:
     rows = _bounded_collect(emoji_names.where(F.length("emoji") > 0), "emoji_names")
     pairs = {r.emoji: f":{r.name}:" for r in rows}
     return sorted(pairs.items(), key=lambda kv: (-len(kv[0]), kv[0]))
+
+
+class HashedLookup:
+    """A size-checked lexicon split into hash buckets of small literal maps.
+
+    Spark looks keys up in a literal map by scanning it, so a single map costs one
+    comparison per entry for every token. Here the key's hash picks one of ``buckets``
+    small maps first; the bucket of each entry is computed by Spark itself (the same
+    ``hash`` function evaluated on the tokens), so both sides always agree.
+    """
+
+    def __init__(self, table: DataFrame, key: str, value: str, name: str, buckets: int = 128):
+        rows = _bounded_collect(
+            table.where(F.col(key).isNotNull()).select(
+                F.col(key).alias("k"), F.col(value).alias("v"), F.pmod(F.hash(F.col(key)), F.lit(buckets)).alias("b")
+            ),
+            name,
+        )
+        per = [dict() for _ in range(buckets)]
+        for r in rows:
+            per[int(r.b)][r.k] = r.v
+        self.buckets = buckets
+        self.size = len(rows)
+        from talkwire.functions.text import map_literal
+
+        value_type = "double" if rows and isinstance(rows[0].v, float) else "string"
+        if rows and isinstance(rows[0].v, bool):
+            value_type = "boolean"
+        self._maps = F.array(*[map_literal(sorted(m.items()), value_type=value_type) for m in per])
+
+    def get(self, key: Column) -> Column:
+        """The value for ``key``, or null when absent."""
+        bucket = F.pmod(F.hash(key), F.lit(self.buckets))
+        return F.element_at(F.element_at(self._maps, bucket + 1), key)
+
+    def contains(self, key: Column) -> Column:
+        return self.get(key).isNotNull()

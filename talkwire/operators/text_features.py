@@ -152,18 +152,16 @@ def surface_features(df: DataFrame, stop_words: list[str], happy, sad, text_col:
 
 # ---------------------------------------------------------------- sentiment
 
-def sentiment_lookup(sentiment_words: DataFrame) -> Column:
-    """The word-score lexicon as a literal map (size-checked). Entries holding a space
-    can never equal a word and are left out."""
-    from talkwire.functions.lexicons import _bounded_collect
+def sentiment_lookup(sentiment_words: DataFrame):
+    """The word-score lexicon as hashed literal maps (size-checked). Entries holding a
+    space can never equal a word and are left out."""
+    from talkwire.functions.lexicons import HashedLookup
 
-    rows = _bounded_collect(
-        sentiment_words.where(~F.col("word").contains(" ")).select("word", "score"), "sentiment_words"
-    )
-    return tx.map_literal(sorted((r.word, float(r.score)) for r in rows))
+    table = sentiment_words.where(~F.col("word").contains(" ")).select("word", F.col("score").cast("double").alias("score"))
+    return HashedLookup(table, "word", "score", "sentiment_words")
 
 
-def token_score(tok: Column, lookup: Column) -> Column:
+def token_score(tok: Column, lookup) -> Column:
     """Sum over the token's lower-cased words of their score; a hyphenated word that is
     not listed scores the sum of its parts; unlisted words score 0."""
     words = F.regexp_extract_all(F.lower(tok), F.lit(tx.SENTIMENT_WORD), F.lit(0))
@@ -171,13 +169,16 @@ def token_score(tok: Column, lookup: Column) -> Column:
         words,
         F.lit(0.0),
         lambda acc, w: acc + F.coalesce(
-            F.element_at(lookup, w),
-            F.aggregate(F.split(w, "-"), F.lit(0.0), lambda a, p: a + F.coalesce(F.element_at(lookup, p), F.lit(0.0))),
+            lookup.get(w),
+            F.when(
+                w.contains("-"),
+                F.aggregate(F.split(w, "-"), F.lit(0.0), lambda a, p: a + F.coalesce(lookup.get(p), F.lit(0.0))),
+            ).otherwise(F.lit(0.0)),
         ),
     )
 
 
-def with_token_scores(docs: DataFrame, lookup: Column, tokens_col: str = "_w") -> DataFrame:
+def with_token_scores(docs: DataFrame, lookup, tokens_col: str = "_w") -> DataFrame:
     """Add ``_sc``: one score per token, computed inside the row (no shuffle)."""
     return docs.withColumn("_sc", F.transform(tokens_col, lambda tok: token_score(tok, lookup)))
 
