@@ -47,6 +47,7 @@ def test_sentence_pieces_keep_empty_ends(spark):
 
 
 def test_flags_and_ip(spark):
+    # Made-up dates, addresses and an e-mail shape for the test.
     rows = features(spark, [
         "age 42", "at 21:51, 11 January 2016", "11 May 2016", "on 11 May 2016",
         "1.2.3.4 or 999.0.0.1234", "1.2.3.4.5", "mail x@y.invalid now", "one 4 digit",
