@@ -20,6 +20,7 @@ from talkwire.operators import evaluate as ev
 from talkwire.operators import naive_bayes as nb
 from talkwire.operators import vectorize as vz
 from talkwire.sources import tables as tb
+from talkwire.plans.label_fits import fit_each
 
 # Vocabulary sizes above this are not collected to the driver for MLlib vectors.
 MAX_DRIVER_VOCABULARY = 2_000_000
@@ -311,11 +312,12 @@ def _per_label_linear(spark, data_dir, make_estimator, output):
     vecs = vecs.cache()
     labelled = vecs.where(F.col("split") == "train").join(train.select("id", *LABELS), "id").cache()
     scoring = vecs.where(F.col("split") == "test").select("id", "features")
-    results = []
-    for l in LABELS:
+
+    def fit_one(l):
         est = make_estimator().setLabelCol(l).setFeaturesCol("features")
-        model = est.fit(labelled.withColumn(l, F.col(l).cast("double")))
-        results.append(output(model.transform(scoring), l))
+        return est.fit(labelled.withColumn(l, F.col(l).cast("double")))
+
+    results = [output(model.transform(scoring), l) for l, model in fit_each(fit_one, LABELS).items()]
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
