@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkwire.llm import chat_format, line_dedup
+from talkwire.llm import chat_format, decontaminate, line_dedup, topk_search
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -39,3 +39,17 @@ def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         "conv_id", F.size("back").cast("long").alias("n_turns"), F.sha2(as_text, 256).alias("turns_sha256"),
         F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, those that lie in benchmark passages, and the benchmark items they come from."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    marked = decontaminate.mark_benchmark_words(docs, read(spark, data_dir, "benchmark"))
+    return marked.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th embedding, the five others with the highest inner product of quantised vectors."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", topk_search.quantize(F.col("embedding")).alias("vector"))
+    return topk_search.top_k(vectors, F.col("vec_id") % 50 == 0)
