@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\f\r"
 NEVER = -1
+# A shared line meets its occurrences in this many parts, so that one line found in a third of all
+# documents is no task's whole load.
+PARTS = 16
 
 
 def ascii_lower(text: Column) -> Column:
@@ -56,8 +59,10 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .groupBy("_k1", "_k2").agg(F.count("_one").alias("_docs"), F.max("_id").alias("_keeper"))
         .where(F.col("_docs") >= min_docs).drop("_docs")
     )
+    part = F.pmod(F.xxhash64("_id", "_pos"), F.lit(PARTS)).cast("int")
+    shared = shared.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     dropped = (
-        keyed.join(shared, ["_k1", "_k2"]).where(F.col("_id") != F.col("_keeper"))
+        keyed.withColumn("_part", part).join(shared, ["_k1", "_k2", "_part"]).where(F.col("_id") != F.col("_keeper"))
         .groupBy("_id", "_text_hash").agg(F.collect_set("_pos").alias("_gone"))
         .withColumnRenamed("_text_hash", "_gone_hash")
     )
