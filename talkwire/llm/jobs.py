@@ -5,13 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkwire.llm import chat_format, decontaminate, line_dedup, topk_search
+from talkwire.llm import chat_format, decontaminate, line_dedup, pii, sentencepiece, topk_search, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels; ``held_out`` marks the last quarter."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.fit(docs, read(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                                              (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "toxic_spans")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives the text back."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    both = sentencepiece.decode_texts(sentencepiece.encode_texts(docs))
+    return both.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"),
+                       F.col("decoded").eqNullSafe(F.replace("text", F.lit(sentencepiece.SPACE), F.lit(" "))).alias("round_trip"))
+
+
+def documents_without_personal_data(spark: SparkSession, data_dir: str, secret: bytes = b"change this secret") -> DataFrame:
+    """Every document with invented stand-ins for personal data and secrets, and where they stand."""
+    return pii.replace_entities(read(spark, data_dir, "documents").select("doc_id", "text"), secret)
+
+
 def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines, how many of them were dropped as shared, and a digest of what stays."""
     kept = line_dedup.drop_shared_lines(read(spark, data_dir, "documents"))
