@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkwire.llm import chat_format, decontaminate, line_dedup, pii, sentencepiece, topk_search, toxicity
+from talkwire.llm import chat_format, decontaminate, jaccard_join, line_dedup, pii, sentencepiece, topk_search, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -75,3 +75,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th embedding, the five others with the highest inner product of quantised vectors."""
     vectors = read(spark, data_dir, "embeddings").select("vec_id", topk_search.quantize(F.col("embedding")).alias("vector"))
     return topk_search.top_k(vectors, F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by a Jaccard similarity of 0.9 or more of their three-word shingles."""
+    return jaccard_join.similar_documents(read(spark, data_dir, "documents"), words_in=3, percent=90)
