@@ -208,3 +208,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     lowest = known.where("label is not null").groupBy("label").agg(F.min("id").alias("component_id"))
     return known.join(lowest, "label", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """Documents without near copies: of each component, the one with the smallest id stays.
+
+    Rows with a null id stay. Of rows that repeat both id and text, one stays.
+    """
+    groups = similar_documents(docs, id_col, text_col, **options)
+    keep = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
+    kept = docs.join(keep, id_col, "left_semi").dropDuplicates([id_col, text_col])
+    return kept.select(docs.columns).unionByName(docs.where(F.col(id_col).isNull()))
