@@ -29,7 +29,8 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 # What the library takes off the lowest score for a character without a piece.
 UNKNOWN_PENALTY = 10.0
-MEMO_STRETCHES, MEMO_PAIRS = 400_000, 500_000
+MEMO_STRETCHES, MEMO_PAIRS = 200_000, 200_000
+BATCH_ROWS = 256
 INFINITE = float("inf")
 
 
@@ -190,7 +191,7 @@ def _with_column(docs: DataFrame, model_path: str | None, source: str, name: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = compiled(shared.value)
-        for batch in batches:
+        for batch in (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, b.num_rows, BATCH_ROWS)):
             yield pa.RecordBatch.from_arrays([*batch.columns, convert(machine, batch.column(source))], schema.names)
 
     return docs.mapInArrow(run, schema)
