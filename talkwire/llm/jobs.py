@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkwire.llm import chat_format, decontaminate, jaccard_join, line_dedup, pii, sentencepiece, topk_search, toxicity
+from talkwire.llm import chat_format, decontaminate, jaccard_join, line_dedup, pii, repeat_dedup, sentencepiece, topk_search, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -80,3 +80,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by a Jaccard similarity of 0.9 or more of their three-word shingles."""
     return jaccard_join.similar_documents(read(spark, data_dir, "documents"), words_in=3, percent=90)
+
+
+def repeated_string_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: bytes removed because a 200-byte string around them occurs elsewhere, and a digest of the rest."""
+    kept = repeat_dedup.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
