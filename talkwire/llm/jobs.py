@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkwire.llm import chat_format, decontaminate, jaccard_join, line_dedup, pii, repeat_dedup, sentencepiece, topk_search, toxicity
+from talkwire.llm import chat_format, decontaminate, jaccard_join, line_dedup, lm_score, pii, repeat_dedup, sentencepiece, topk_search, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -86,3 +86,11 @@ def repeated_string_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: bytes removed because a 200-byte string around them occurs elsewhere, and a digest of the rest."""
     kept = repeat_dedup.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words and how well a network trained on all documents foresees each from both sides."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    common = lm_score.common_words(docs)
+    scored = lm_score.score(docs, common, lm_score.train(docs, common))
+    return scored.select("doc_id", "n_scored", "log_likelihood", F.try_divide("log_likelihood", "n_scored").alias("mean_log_likelihood"))
