@@ -131,6 +131,8 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
 
     Each run of hit words goes from its first byte to its last; what stands between runs stays.
     """
+    names = docs.columns
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
             data, places = text_bytes(batch.column(text_col))
@@ -144,8 +146,8 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                     for a, b in [*zip(words.start[at], words.end[at]), *zip(words.end[at[joined]], words.start[at[joined + 1]])]:
                         keep[a - places[i] : b - places[i]] = False
                     texts[i] = data[places[i] : places[i + 1]][keep].tobytes().decode()
-            columns = [pa.array(texts, pa.string()) if name == text_col else batch.column(name) for name in docs.columns]
-            yield pa.RecordBatch.from_arrays(columns, docs.columns)
+            columns = [pa.array(texts, pa.string()) if name == text_col else batch.column(name) for name in names]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     marked = mark_benchmark_words(docs, benchmark, text_col=text_col, **options)
-    return marked.select(*docs.columns, "hit_words").mapInArrow(cut, docs.schema)
+    return marked.select(*names, "hit_words").mapInArrow(cut, docs.schema)
