@@ -19,29 +19,19 @@ NOUN_TAGS = ["NN", "NNS", "NNP", "NNPS"]
 ADJECTIVE_TAGS = ["JJ", "JJR", "JJS"]
 VERB_TAGS = ["VB", "VBD", "VBG", "VBN", "VBP", "VBZ"]
 
-# Social-text rewrites, applied in this order. Faces have eyes [8:=;] and an optional
-# nose ' ` or -; a number is an optional sign, dots and digits.
-_EYES = "[8:=;]"
-_NOSE = "['`\\-]?"
-NUMBER = r"[-+]?(?<!\.)\.*+\p{Nd}[:,.\p{Nd}]*"
+# Whole things first (links, users), so that later rules can't cut them up; then symbols, then letters.
+# Each tag takes the place of what it names and leaves the text around it alone.
 SOCIAL_RULES = [
-    (r"https?:* ", "<URL>"),
-    (r"(?d)www.* ", "<URL>"),
-    (r"(?d)\[\[User.*\|", "<USER>"),
-    (r"<3", "<HEART>"),
-    (NUMBER, "<NUMBER>"),
-    (_EYES + _NOSE + "[Dd)]", "<SMILE>"),
-    ("[(d]" + _NOSE + _EYES, "<SMILE>"),
-    (_EYES + _NOSE + "p", "<LOLFACE>"),
-    (_EYES + _NOSE + r"\(", "<SADFACE>"),
-    (r"\)" + _NOSE + _EYES, "<SADFACE>"),
-    (_EYES + _NOSE + "[/|l*]", "<NEUTRALFACE>"),
-    ("/", " / "),
-    (NUMBER, "<NUMBER>"),
-    (r"!{2,}", "! <REPEAT>"),
-    (r"\?{2,}", "? <REPEAT>"),
-    (r"\.{2,}", ". <REPEAT>"),
-    (r"(?d)(.)\1{2,}", "$1 <ELONG>"),
+    (r"(?i)\b(?:https?://|www\.)[^\s<>\]|)]+", "<URL>"),
+    (r"(?i)\[\[User(?: talk)?:[^\]\n]*\]\]", "<USER>"),
+    (r"<3+(?!\d)", "<HEART>"),
+    (r"(?<!\w)[:;=8]['-]?[)D\]](?!\w)", "<SMILE>"),
+    (r"(?<!\w)[:;=8]['-]?[(\[](?!\w)", "<SADFACE>"),
+    (r"(?i)(?<!\w)[:;=8]['-]?p(?!\w)", "<LOLFACE>"),
+    (r"(?<!\w)[:;=8]['-]?[|/](?![\w/])", "<NEUTRALFACE>"),
+    (r"(?<!\w)[+-]?\d[\d.,:]*(?<=\d)(?!\w)", "<NUMBER>"),
+    (r"([!?.])\1+", "$1 <REPEAT>"),
+    (r"(\p{L})\1{2,}", "$1 <ELONG>"),
 ]
 
 # The rewrites that can still fire after punctuation is deleted, as the cleaning stage

@@ -9,7 +9,7 @@ from talkwire import LABELS, storage
 from talkwire.functions import text as tx
 from talkwire.sources.tables import distinct_comments
 
-ID_PATTERN = r"^[0-9a-f]{16}$"
+ID_PATTERN = r"^[0-9a-f]{16}\z"
 COMMENT_COLUMNS = ["id", "row_index", "comment_text", *LABELS]
 
 

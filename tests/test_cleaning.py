@@ -75,9 +75,10 @@ def test_scrub_identifiers(spark):
 
 
 def test_social_tags(spark):
-    df = spark.createDataFrame([("coool!!!",), ("see www.a.com for more info",), ("8) <3 :)",)], "t string")
+    df = spark.createDataFrame([("coool!!!",), ("see www.a.com for more info",), ("8) <3 :)",),
+                                ("(http://a.b/c) 3.5, [[User:Al|al]] ok",)], "t string")
     got = [r[0] for r in df.select(cl.tag_social_text(F.col("t"))).collect()]
-    assert got == ["co <ELONG>l! <REPEAT>", "see <URL>info", "<NUMBER>) <HEART> <SMILE>"]
+    assert got == ["co <ELONG>l! <REPEAT>", "see <URL> for more info", "<SMILE> <HEART> <SMILE>", "(<URL>) <NUMBER>, <USER> ok"]
 
 
 def test_repeated_words(spark):
