@@ -7,9 +7,10 @@ neighbourhood, its sum without each member in turn, finds partners that differ t
 for two segments. Each size band takes the mix of both kinds that costs least in rows and in chance
 matches. Equal segment sums make candidates, and each pair that counts is verified on whole sets.
 
-No group is expanded into pairs of all its members. Equal sets are one node. Every node is first verified
-against the smallest node it shares a segment with; after that, a group needs more only where its members
-lie in different components. All tables between steps are stored in the shared checkpoint folder.
+No group is expanded into pairs of all its members. Equal sets are one node. Each node is verified against
+the smallest of its group; a group needs more only where its members then lie in different components. Such a
+group is split by what sets its members apart from the shingles that most of them have (``split_groups``).
+All tables between steps are stored in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talkwire.llm.words import byte_class, find_words, mix, runs, slices, text_bytes
@@ -170,6 +171,76 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _apart(a: Column, b: Column) -> Column:
+    """Members of one of two arrays only."""
+    return F.concat(F.array_except(a, b), F.array_except(b, a))
+
+
+def open_groups(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members (key, node) of groups that span several components, with the group's smallest node and size."""
+    known = groups.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    spans = known.groupBy("key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("members"), F.min("label").alias("low"), F.max("label").alias("high"))
+    return groups.join(spans.where("low < high").select("key", "hub", "members"), "key")
+
+
+def split_groups(groups: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Split open groups into smaller ones that still hold every link together, but for links given at once.
+
+    Let D(x) be what sets x apart from its group's center, the shingles that most members have. By the
+    threshold, x and y link if |D(x)| + |D(y)| - 2 |D(x) & D(y)| is small enough for their sizes. With
+    excess(x) = (100 + percent) |D(x)| - (100 - percent) |x| that reads
+    excess(x) + excess(y) <= 2 (100 + percent) |D(x) & D(y)|.
+
+    If the left side is 0 or less, x and y both link to the member of the lowest excess: the first table
+    returned, links (a, b). All others share members of D, and so at least one among the rarest of each; how
+    many of the rarest follows from both excesses, which are dealt into classes for that. A shingle and a pair
+    of classes make a new group: the second table, (key, node). No member of any D is in more than half of a
+    group, so groups at least halve.
+    """
+    scale, slack = 100 + percent, 100 - percent
+    of_node = sets.select("node", F.col("shingles").alias("own"))
+    of_hub = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("first"))
+    parts = store(
+        groups.join(of_node, "node").join(of_hub, "hub")
+        .select("key", "node", "members", F.size("own").cast("long").alias("size"), F.greatest(F.lit(1), slack * F.size("first")).cast("long").alias("width"),
+                _apart(F.col("own"), F.col("first")).alias("apart")), "group-differences")
+    counts = store(parts.select("key", "members", F.explode("apart").alias("shingle")).groupBy("key", "members", "shingle")
+                   .agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "difference-counts")
+    usual = counts.where("2 * n > members").groupBy("key").agg(F.collect_list("shingle").alias("usual"))
+    centered = store(
+        parts.join(usual, "key", "left")
+        .withColumn("apart", F.when(F.col("usual").isNull(), F.col("apart")).otherwise(_apart(F.col("apart"), F.col("usual"))))
+        .withColumn("excess", scale * F.size("apart") - slack * F.col("size")).drop("usual", "members"), "centered-differences")
+
+    lowest = centered.groupBy("key").agg(F.min(F.struct("excess", "node")).alias("lowest"))
+    links = centered.join(lowest, "key").where("excess + lowest.excess <= 0 and node != lowest.node").select(
+        F.least("node", "lowest.node").alias("a"), F.greatest("node", "lowest.node").alias("b")).distinct()
+
+    rare = counts.select("key", "shingle", F.least("n", F.col("members") - F.col("n")).alias("n")).where("n > 1")
+    reach = F.ceil(F.lit(200 * slack) * F.col("size") / percent)
+    lowest_class, highest_class = (F.floor((F.col("excess") + way * reach) / F.col("width")) for way in (-1, 1))
+
+    def rarest(other: Column) -> Column:
+        """How many of the rarest of D can hold the first shingle shared with a partner of a class."""
+        return F.col("all") - F.greatest(F.lit(1), F.ceil((F.col("excess") + other * F.col("width")) / (2 * scale))) + 1
+
+    # Shingles that no other member has come first; those shared start after them.
+    ranked = (
+        centered.select("key", "node", "size", "width", "excess", F.size("apart").alias("all"), F.explode("apart").alias("shingle"))
+        .join(rare, ["key", "shingle"]).groupBy("key", "node", "size", "width", "excess", "all")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+        .withColumn("alone", F.col("all") - F.size("shared"))
+        .withColumn("shared", F.slice("shared", F.lit(1), F.greatest(F.lit(0), rarest(lowest_class) - F.col("alone")).cast("int")))
+        .select("key", "node", "size", "width", "excess", "all", "alone", F.posexplode("shared").alias("place", "one"))
+    )
+    dealt = ranked.select("key", "node", "one.shingle", F.floor(F.col("excess") / F.col("width")).alias("own"),
+                          F.explode(F.filter(F.sequence(lowest_class, highest_class), lambda other: F.col("alone") + F.col("place") < rarest(other))).alias("other"))
+    dealt = store(dealt.select(F.xxhash64("key", "shingle", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "node", "own", "other"), "split-groups")
+    both = dealt.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.min("node").alias("first"), F.max("node").alias("last"),
+                                    F.max(F.greatest("own", "other")).alias("top"), F.min(F.least("own", "other")).alias("bottom"))
+    return links, dealt.join(both.where("first < last and low = bottom and high = top").select("key"), "key", "left_semi").select("key", "node")
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_in: int = 5, percent: int = 80) -> DataFrame:
     """Per document: its id, ``n_shingles`` and ``component_id``, the smallest id it reaches by links.
 
@@ -186,23 +257,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .where(F.col("first") != F.col("last")).select("segment", "node", "first").distinct(), "segment-members")
     sets = _candidate_sets(docs.where(F.col(id_col).isNotNull()), id_col, text_col, words_in, sizes.where("id is not null"), members.select("node").distinct())
 
-    nearest = members.groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")).where("a < b")
-    links = store(verified(nearest, sets, percent), "links")
-    labels = components(links)
-    centers = 1
+    groups = members.select(F.col("first").alias("key"), "node").distinct()
+    links = labels = None
     while True:
-        place = Window.partitionBy("segment").orderBy("node")
-        marked = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        open_groups = marked.withColumns({"low": F.min("label").over(group), "high": F.max("label").over(group)}).where("low < high")
-        members = store(open_groups.withColumn("place", F.row_number().over(place)).select("segment", "node", "label", "place"), "open-groups")
-        if members.isEmpty():
-            break
-        heads = members.where(F.col("place") <= centers).select("segment", F.col("node").alias("a"), F.col("label").alias("of"), F.col("place").alias("at"))
-        pairs = members.join(heads, "segment").where("place > at and label != of").select("a", F.col("node").alias("b")).distinct()
-        links = store(links.unionByName(verified(pairs, sets, percent)), "links")
+        hubs = groups.groupBy("key").agg(F.min("node").alias("a"))
+        pairs = groups.join(hubs, "key").where("a < node").select("a", F.col("node").alias("b")).distinct()
+        found = verified(pairs, sets, percent)
+        links = store(links.unionByName(found) if links else found, "links")
         labels = components(links)
-        members = members.where(F.col("place") > centers).select("segment", "node")
-        centers *= 2
+        groups = store(open_groups(groups, labels), "open-groups")
+        if groups.isEmpty():
+            break
+        found, groups = split_groups(groups, sets, percent)
+        links = links.unionByName(found)
 
     known = sizes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     lowest = known.where("label is not null").groupBy("label").agg(F.min("id").alias("component_id"))

@@ -1,5 +1,6 @@
 """Operators against brute force, exact round trips and held-out labels, on small invented rows with odd ones."""
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -68,6 +69,30 @@ def test_components_equal_brute_force(docs, words_in, percent):
     assert got == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+@pytest.mark.parametrize("words_in, percent", [(3, 90), (3, 70)])
+def test_groups_of_near_copies_equal_brute_force(spark, words_in, percent):
+    """Edited copies of two similar texts, most of which don't link with each other."""
+    rng = random.Random(3)
+    first = [f"w{i}" for i in range(60)]
+    second = [f"s{i}" if i % 11 == 5 else w for i, w in enumerate(first)]
+    texts = []
+    for n in range(200):
+        words = list(rng.choice([first, second])) if n < 150 else rng.choice(texts).split()
+        for _ in range(rng.choice([0, 1, 1, 2, 3, 4])):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(300)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[k:k + words_in]) for k in range(len(w) - words_in + 1)} for w in map(str.split, texts)]
+    label = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if label[i] != label[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(docs, words_in=words_in, percent=percent).collect()}
+    assert got == dict(enumerate(label)) and len(set(label)) > 1
+
+
 def test_repeated_strings_equal_brute_force(docs, empty):
     raw = [(t or "").encode() for t in TEXTS]
     seen = Counter(b[i:i + 20] for b in raw for i in range(len(b) - 19))
