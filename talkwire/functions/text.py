@@ -43,8 +43,9 @@ QUAD = r"[0-9]+(?:\.[0-9]+){3}"
 IPV4 = r"\p{Nd}{1,3}(?:\.\p{Nd}{1,3}){3}"
 # From '[[' through the last ']' of the same line.
 WIKI_LINK = r"(?d)\[\[.*\]"
-# A sentiment word: letters, digits and underscores with inner hyphens.
-SENTIMENT_WORD = r"[\p{L}\p{N}_]+(?:-[\p{L}\p{N}_]+)*"
+# A sentiment word: letters, digits and underscores with inner hyphens. The possessive repeat runs as a
+# loop; a greedy one recurses and overflows the stack on tokens of many parts.
+SENTIMENT_WORD = r"[\p{L}\p{N}_]+(?:-[\p{L}\p{N}_]+)*+"
 # The symbols counted as aggressive single-character tokens.
 TOXIC_SYMBOLS = ["@", "!", "#", "$", "%", "&"]
 

@@ -49,7 +49,8 @@ def emoji_decode_column(text: Column, pairs: list[tuple[str, str]]) -> Column:
     if not pairs:
         return text
     alternation = "|".join(r"\Q" + e + r"\E" for e, _ in pairs)
-    segment = f"(?:{alternation})|(?:(?!(?:{alternation}))[\\s\\S])+"
+    # Possessive, so that long runs take no stack.
+    segment = f"(?:{alternation})|(?:(?!(?:{alternation}))[\\s\\S])++"
     lookup = tx.map_literal(pairs)
     decoded = F.array_join(
         F.transform(

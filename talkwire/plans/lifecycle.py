@@ -30,8 +30,7 @@ def score_comment_stream(spark: SparkSession, data_dir: str, work_dir: str | Non
     feats = tm.count_features(tm.term_counts_of(train, None))
     model = tm.fit_nb(train, feats)
     ss.run_scoring(
-        spark, model, data_dir, os.path.join(base, "sink"), os.path.join(base, "checkpoint"),
-        glob="comments_test*.parquet",
+        spark, model, os.path.join(data_dir, "comments_test*.parquet"), os.path.join(base, "sink"), os.path.join(base, "checkpoint"),
     )
     return ss.read_sink(spark, os.path.join(base, "sink"))
 

@@ -20,7 +20,7 @@ from talkwire.operators import evaluate as ev
 from talkwire.operators import naive_bayes as nb
 from talkwire.operators import vectorize as vz
 from talkwire.sources import tables as tb
-from talkwire.plans.label_fits import fit_each
+from talkwire.plans.label_fits import fit_each, positive_probability
 
 # Vocabulary sizes above this are not collected to the driver for MLlib vectors.
 MAX_DRIVER_VOCABULARY = 2_000_000
@@ -329,7 +329,7 @@ def pluggable_classifier(spark, data_dir, make_estimator=None):
     make = make_estimator or (lambda: LogisticRegression(maxIter=20, regParam=0.001))
 
     def out(scored, l):
-        return scored.select("id", F.lit(l).alias("label"), vector_to_array("probability")[1].alias("p"))
+        return scored.select("id", F.lit(l).alias("label"), positive_probability().alias("p"))
 
     long = _per_label_linear(spark, data_dir, make, out)
     wide = long.groupBy("id").pivot("label", list(LABELS)).agg(F.first("p"))

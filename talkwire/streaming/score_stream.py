@@ -34,7 +34,7 @@ def score_batch(model: nb.ComplementNBModel, batch: DataFrame, t: float = 0.5) -
     return probs.select("id", *[ev.threshold(F.col(f"prob_{l}"), t).alias(l) for l in LABELS])
 
 
-def comment_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
+def comment_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", files_per_trigger: int = 1000) -> DataFrame:
     return (
         spark.readStream.schema(COMMENTS_TEST_SCHEMA)
         .option("pathGlobFilter", glob)
@@ -51,9 +51,9 @@ def run_scoring(
     sink_dir: str,
     checkpoint_dir: str,
     glob: str = "*.parquet",
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 1000,
 ) -> None:
-    """Drain the files now present under ``source_dir`` into ``sink_dir`` and stop."""
+    """Drain the files now present under ``source_dir`` (a folder or a pattern of folders and files) into ``sink_dir`` and stop."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         prefix = f"batch={batch_id}"

@@ -102,3 +102,14 @@ def test_sentiment_scores_words_and_hyphen_parts(spark):
     stats = tf.sentiment_features(tf.token_scores(docs, lex)).collect()[0]
     assert stats.afinn_num == 4 and stats.afinn_num_pos == 4 and stats.afinn_num_neg == 0
     assert stats.afinn_neg_per_pos == pytest.approx(4 / 0.0001)
+
+
+def test_long_texts_of_many_short_parts_do_not_overflow(spark):
+    lex = spark.createDataFrame([("good", 3)], "word string, score int")
+    names = spark.createDataFrame([("\U0001F600", "grin")], "emoji string, name string")
+    # Made-up texts: one token of 50,000 hyphenated parts; letters alternating with an emoji of no known name.
+    parts = spark.createDataFrame([("d", "-".join(["good"] * 50_000))], "id string, t string").withColumn("_w", tx.tokens(F.col("t")))
+    assert tf.token_scores(parts, lex).head().score == 150_000
+    mixed = "a\U0001F680" * 50_000
+    texts = spark.createDataFrame([(mixed + "\U0001F600",)], "comment_text string")
+    assert tf.emoji_decode(texts, names).head().comment_text == mixed + ":grin:"
