@@ -143,17 +143,19 @@ def _candidate_sets(docs: DataFrame, id_col: str, text_col: str, words_in: int,
     return store(rows.select("text").mapInArrow(collect, "node long, shingles array<long>").dropDuplicates(["node"]), "candidate-sets")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs of nodes (a, b), those whose sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b")).cast("long")
-    union = F.size("of_a") + F.size("of_b") - F.col("both")
-    near = 100 * F.least(F.size("of_a"), F.size("of_b")) >= percent * F.greatest(F.size("of_a"), F.size("of_b"))
+def _apart(a: Column, b: Column) -> Column:
+    """Members of one of two arrays only."""
+    return F.concat(F.array_except(a, b), F.array_except(b, a))
+
+
+def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For pairs of nodes (hub, node): both set sizes and the shingles that only one of the two has."""
+    hubs = sets.join(pairs.select(F.col("hub").alias("node")).distinct(), "node", "left_semi")
+    size = lambda column: F.size(column).cast("long")
     return (
-        pairs.join(left, "a").join(right, "b").where(near).withColumn("both", both)
-        .where(100 * F.col("both") >= percent * union).select("a", "b")
-    )
+        pairs.join(sets.select("node", F.col("shingles").alias("own")), "node")
+        .join(hubs.select(F.col("node").alias("hub"), F.col("shingles").alias("first")), "hub")
+        .select("hub", "node", size("own").alias("size"), size("first").alias("hub_size"), _apart(F.col("own"), F.col("first")).alias("apart")))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -171,11 +173,6 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _apart(a: Column, b: Column) -> Column:
-    """Members of one of two arrays only."""
-    return F.concat(F.array_except(a, b), F.array_except(b, a))
-
-
 def open_groups(groups: DataFrame, labels: DataFrame) -> DataFrame:
     """Members (key, node) of groups that span several components, with the group's smallest node and size."""
     known = groups.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -183,7 +180,7 @@ def open_groups(groups: DataFrame, labels: DataFrame) -> DataFrame:
     return groups.join(spans.where("low < high").select("key", "hub", "members"), "key")
 
 
-def split_groups(groups: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def split_groups(groups: DataFrame, compared: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Split open groups into smaller ones that still hold every link together, but for links given at once.
 
     Let D(x) be what sets x apart from its group's center, the shingles that most members have. By the
@@ -198,12 +195,9 @@ def split_groups(groups: DataFrame, sets: DataFrame, percent: int) -> tuple[Data
     group, so groups at least halve.
     """
     scale, slack = 100 + percent, 100 - percent
-    of_node = sets.select("node", F.col("shingles").alias("own"))
-    of_hub = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("first"))
     parts = store(
-        groups.join(of_node, "node").join(of_hub, "hub")
-        .select("key", "node", "members", F.size("own").cast("long").alias("size"), F.greatest(F.lit(1), slack * F.size("first")).cast("long").alias("width"),
-                _apart(F.col("own"), F.col("first")).alias("apart")), "group-differences")
+        groups.join(compared, ["hub", "node"])
+        .select("key", "node", "members", "size", F.greatest(F.lit(1), slack * F.col("hub_size")).alias("width"), "apart"), "group-differences")
     counts = store(parts.select("key", "members", F.explode("apart").alias("shingle")).groupBy("key", "members", "shingle")
                    .agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "difference-counts")
     usual = counts.where("2 * n > members").groupBy("key").agg(F.collect_list("shingle").alias("usual"))
@@ -260,15 +254,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = members.select(F.col("first").alias("key"), "node").distinct()
     links = labels = None
     while True:
-        hubs = groups.groupBy("key").agg(F.min("node").alias("a"))
-        pairs = groups.join(hubs, "key").where("a < node").select("a", F.col("node").alias("b")).distinct()
-        found = verified(pairs, sets, percent)
+        hubs = groups.groupBy("key").agg(F.min("node").alias("hub"))
+        compared = store(compare(groups.join(hubs, "key").select("hub", "node").distinct(), sets), "compared")
+        near = (100 + percent) * F.size("apart") <= (100 - percent) * (F.col("size") + F.col("hub_size"))
+        found = compared.where(near & (F.col("hub") < F.col("node"))).select(F.col("hub").alias("a"), F.col("node").alias("b"))
         links = store(links.unionByName(found) if links else found, "links")
         labels = components(links)
         groups = store(open_groups(groups, labels), "open-groups")
         if groups.isEmpty():
             break
-        found, groups = split_groups(groups, sets, percent)
+        found, groups = split_groups(groups, compared, percent)
         links = links.unionByName(found)
 
     known = sizes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
