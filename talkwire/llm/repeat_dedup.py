@@ -1,19 +1,24 @@
 """Remove every byte string of a given length that occurs more than once in a table of texts.
 
-The scheme is that of difference-cover suffix sorting, down to the depth that is asked for: name sampled
-places by what follows them, name longer stretches by those names, and settle the remaining places last
-and only where the names leave them open. A cover must give any two equal strings a sampled place at the
-same offset. Here it is the place in each string whose next bytes have the lowest hash. That samples
-about 2 % of all places, where the smallest cover by position would need 10 %. As only equality counts,
-names are 64-bit hashes and need no global sort.
-
-Texts are scanned as NumPy arrays inside tasks; Spark groups the names. Counts are pre-aggregated, so a
-passage that sits in a third of all texts is one row per task.
+This is suffix sorting with a difference cover, as deep as the length asked for. A difference cover is a
+set of remainders that holds two with every possible difference. So any two equal strings have a sampled
+place at the same offset, wherever they start.
+
+1. Sampled places are named by the bytes that follow them, and sorted by name.
+2. Each place is named again by all bytes of the strings that hold it. Neighbours in the sorted order with
+   equal second names repeat all those strings.
+3. Where only the first names are equal, the remaining places are sorted by whole strings, and neighbours
+   are compared once more.
+
+Only equality counts, so names are 64-bit hashes. Each distinct text is taken once. Spark sorts the places,
+so a passage that sits in a third of all texts spreads over several tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +29,8 @@ from pyspark.sql import types as T
 from talkwire.llm.jaccard_join import store
 from talkwire.llm.words import mix, powers, slices, text_bytes
 
-LOW = np.uint64(127)
+SLICE = 1_000_000
+PLACES = "name long, whole long, text_id long, start long, size long"
 
 
 def prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,41 +47,109 @@ def hashes(sums: tuple[np.ndarray, np.ndarray], start: np.ndarray, end: np.ndarr
     return mix((total[end] - total[start]) * up[start] + (end - start).astype(np.uint64))
 
 
-def lowest_places(values: np.ndarray, window: int) -> np.ndarray:
-    """For each run of ``window`` values, the place of the first lowest one, by their upper 57 bits."""
-    blocks = -(-len(values) // window)
-    frame = np.full(blocks * window, ~np.uint64(0))
-    frame[: len(values)] = values
-    frame = (frame & ~LOW).reshape(blocks, window) | np.arange(window, dtype=np.uint64)
-    left = np.minimum.accumulate(frame[:, ::-1], 1)[:, ::-1].ravel()
-    right = np.minimum.accumulate(frame, 1).ravel()
-    first = np.arange(len(values) - window + 1)
-    last = first + window - 1
-    in_left = (left[first] & ~LOW) <= (right[last] & ~LOW)
-    return np.where(in_left, first // window * window + (left[first] & LOW).astype(np.int64),
-                    last // window * window + (right[last] & LOW).astype(np.int64))
-
-
-def _stretches(data: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of places whose strings share a sampled place: text, first place, count, name there, name of all."""
-    none = np.zeros(0, np.int64)
-    if len(data) < length:
-        return none, none, none, none, none
-    half = length // 2
+@lru_cache(maxsize=8)
+def difference_cover(most: int) -> np.ndarray:
+    """Which remainders belong to the cover, for the largest modulus q * q + q + 1 up to ``most``, q prime.
+
+    Singer's construction: the powers of x, modulo a cubic polynomial over the integers modulo q, that have
+    no square term. For a suitable polynomial each difference occurs exactly once among q + 1 remainders.
+    """
+    q = max(n for n in range(2, most) if n * n + n + 1 <= most and all(n % k for k in range(2, n)))
+    modulus = q * q + q + 1
+    for a, b, c in product(range(q), range(q), range(1, q)):
+        power, members = (0, 0, 1), []
+        for k in range(modulus):
+            if power[0] == 0:
+                members.append(k)
+            high, middle, low = power
+            power = ((middle + a * high) % q, (low + b * high) % q, c * high % q)
+        if len({(i - j) % modulus for i in members for j in members}) == modulus and len(members) == q + 1:
+            return np.isin(np.arange(modulus), members)
+    raise ValueError(f"no difference cover up to {most}")
+
+
+def sampled_places(data: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Both names of each sampled place, its text, and the first and the number of the strings that hold it."""
+    cover = difference_cover(2 * length // 3)
+    reach = length - len(cover) + 1
+    sizes = np.diff(places)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.arange(len(data)) - places[text]
+    chosen = np.flatnonzero(cover[at % len(cover)] & (at + reach <= sizes[text]) & (sizes[text] >= length))
+    text, at = text[chosen], at[chosen]
+    first, last = np.maximum(at - len(cover) + 1, 0), np.minimum(at, sizes[text] - length)
     sums = prefix_sums(data)
-    at = np.arange(len(data) - half + 1)
-    names = hashes(sums, at, at + half)
-    sampled = lowest_places(names, length - half + 1)
-    text = np.searchsorted(places, np.arange(len(sampled)), "right") - 1
-    fits = np.flatnonzero(np.arange(len(sampled)) + length <= places[text + 1])
-    if not len(fits):
-        return none, none, none, none, none
-    new = np.ones(len(fits), bool)
-    new[1:] = (np.diff(fits) != 1) | (np.diff(sampled[fits]) != 0) | (np.diff(text[fits]) != 0)
-    first = fits[new]
-    size = np.diff(np.append(np.flatnonzero(new), len(fits)))
-    whole = hashes(sums, first, first + size - 1 + length)
-    return text[first], first - places[text[first]], size, names[sampled[first]].view(np.int64), whole.view(np.int64)
+    whole = hashes(sums, places[text] + first, places[text] + last + length)
+    # In a short text several places can be held by all strings. They must not pass for copies of each other.
+    whole = np.where((first == 0) & (last == sizes[text] - length), mix(whole + at.astype(np.uint64)), whole)
+    return hashes(sums, chosen, chosen + reach).view(np.int64), whole.view(np.int64), text, first, last - first + 1
+
+
+def _flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare sorted rows with their neighbours; keep those with an equal name and both ends of the input."""
+    def compare(rows: np.ndarray, known: int, ended: bool) -> pa.RecordBatch:
+        name = rows[0, 1:] == rows[0, :-1]
+        whole = name & (rows[1, 1:] == rows[1, :-1])
+        repeated, unsettled = (np.append(same, False) | np.append(False, same) for same in (whole, name & ~whole))
+        edge = np.zeros(rows.shape[1], bool)
+        edge[0], edge[-1] = known == 0, ended or known == 0 and len(edge) == 1
+        keep = repeated | unsettled | edge
+        keep[:known] = False
+        keep[-1] &= ended
+        return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (*rows, repeated, unsettled, edge)],
+                                          ["name", "whole", "text_id", "start", "size", "repeated", "unsettled", "edge"])
+
+    # The last row waits for its successor; the one before it stays to be compared with.
+    held, known = np.zeros((5, 0), np.int64), 0
+    for batch in batches:
+        if batch.num_rows:
+            rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], 1)
+            yield compare(rows, known, False)
+            held = rows[:, -2:]
+            known = held.shape[1] - 1
+    if held.shape[1]:
+        yield compare(held, known, True)
+
+
+def compare_neighbours(rows: DataFrame, name: str) -> DataFrame:
+    """Sort places by their names and flag those that equal a neighbour.
+
+    ``repeated``: both names are equal. ``unsettled``: only the first is, so ``whole`` differs next to it.
+    """
+    order, schema = ["name", "whole", "text_id", "start"], PLACES + ", repeated boolean, unsettled boolean, edge boolean"
+    flagged = store(rows.orderBy(order).mapInArrow(_flag, schema), name)
+    # Two rows at most of each sorted partition: neighbours across the borders.
+    borders = flagged.where("edge").select(rows.columns).repartition(1).sortWithinPartitions(order).mapInArrow(_flag, schema)
+    return flagged.unionByName(borders).where("repeated or unsettled").select("text_id", "start", "size", "repeated", "unsettled")
+
+
+def repeated_places(texts: DataFrame, length: int) -> DataFrame:
+    """Where repeated strings start in distinct texts (text_id, text): text_id, start, and size of each run of starts."""
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", SLICE):
+            name, whole, text, start, size = sampled_places(*text_bytes(batch.column("text")), length)
+            ids = batch.column("text_id").take(pa.array(text))
+            yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(whole), ids, pa.array(start), pa.array(size)], ["name", "whole", "text_id", "start", "size"])
+
+    def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", SLICE):
+            data, places = text_bytes(batch.column("text"))
+            depth = np.zeros(len(data) + 1, np.int64)
+            for begin, runs in zip(places, batch.column("runs")):
+                start, size = (runs.values.field(k).to_numpy() for k in (0, 1))
+                np.add.at(depth, begin + start, 1)
+                np.add.at(depth, begin + start + size, -1)
+            at = np.flatnonzero(np.cumsum(depth) > 0)
+            text = np.searchsorted(places, at, "right") - 1
+            name = hashes(prefix_sums(data), at, at + length).view(np.int64)
+            ids = batch.column("text_id").take(pa.array(text))
+            yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(np.zeros_like(at)), ids, pa.array(at - places[text]), pa.array(np.ones_like(at))],
+                                             ["name", "whole", "text_id", "start", "size"])
+
+    sampled = compare_neighbours(texts.select("text_id", "text").mapInArrow(sample, PLACES), "sampled-places")
+    runs = sampled.where("unsettled").groupBy("text_id").agg(F.collect_set(F.struct("start", "size")).alias("runs"))
+    rest = texts.join(runs, "text_id").select("text_id", "text", "runs").mapInArrow(remaining, PLACES)
+    return sampled.unionByName(compare_neighbours(rest, "remaining-places")).where("repeated").select("text_id", "start", "size")
 
 
 def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200) -> DataFrame:
@@ -85,45 +159,13 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200) -
     never cross texts, and all are judged on the input. New columns: ``n_bytes``, ``n_removed``, ``n_spans``
     (longest runs of removed bytes) and ``kept`` (binary, as a cut can fall inside a character). Input columns
     of these names are replaced. Null texts count as empty. Repeated rows lose all their strings. ``length``
-    is at most 250.
+    is at least 11.
     """
-    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept").withColumn("_text", F.xxhash64(text_col))
-    texts = docs.select("_text", F.col(text_col).alias("text"))
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1_000_000):
-            text, start, size, anchor, whole = _stretches(*text_bytes(batch.column("text")), length)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_text").take(pa.array(text)), pa.array(start, pa.int64()), pa.array(size, pa.int64()), pa.array(anchor), pa.array(whole)],
-                ["_text", "start", "size", "anchor", "whole"])
-
-    named = store(texts.mapInArrow(name, "_text long, start long, size long, anchor long, whole long"), "stretches")
-    kinds = named.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("_text", "start", "size")).alias("one"))
-    groups = kinds.groupBy("anchor").agg(F.sum("n").alias("all"), F.min("n").alias("least")).where("all > 1")
-    found = store(kinds.join(groups, "anchor"), "repeated-stretches")
-    repeated = named.join(found.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select("_text", "start", "size")
-
-    # Stretches that occur once but share a sampled place with others: settle each of their places.
-    open_ones = found.where("least = 1").select("one.*", (F.col("n") > 1).alias("known")).groupBy("_text").agg(
-        F.collect_list(F.struct("start", "size", "known")).alias("open"))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1_000_000):
-            data, places = text_bytes(batch.column("text"))
-            sums, out = prefix_sums(data), []
-            for i, (key, runs) in enumerate(zip(batch.column("_text").to_pylist(), batch.column("open").to_pylist())):
-                start = np.array([r["start"] for r in runs])
-                size = np.array([r["size"] for r in runs])
-                at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
-                names = hashes(sums, at + places[i], at + places[i] + length).view(np.int64)
-                out.append((np.full(len(at), key), at, names, np.repeat([r["known"] for r in runs], size)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["_text", "start", "name", "known"])
-
-    spelled = texts.join(open_ones, "_text").select("_text", "text", "open").mapInArrow(spell, "_text long, start long, name long, known boolean")
-    spelled = store(spelled.distinct(), "open-places")
-    twice = spelled.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.max("known").alias("known")).where("n > 1 or known").select("name")
-    settled = spelled.where(~F.col("known")).join(twice, "name").select("_text", "start", F.lit(1).cast("long").alias("size"))
-    spans = repeated.unionByName(settled).groupBy("_text").agg(F.collect_set(F.struct("start", "size")).alias("_spans"))
+    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "_text", "_runs", "_copies").withColumn("_text", F.xxhash64(text_col))
+    long_ones = docs.where(F.octet_length(text_col) >= length).select(F.col("_text").alias("text_id"), F.col(text_col).alias("text"))
+    texts = store(long_ones.groupBy("text_id").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies")), "distinct-texts")
+    runs = repeated_places(texts, length).groupBy("text_id").agg(F.collect_set(F.struct("start", "size")).alias("_runs"))
+    found = texts.select("text_id", F.col("copies").alias("_copies")).join(runs, "text_id", "left").where("_copies > 1 or _runs is not null")
 
     columns = [c for c in docs.columns if c != "_text"]
     schema = T.StructType([*docs.select(columns).schema.fields, T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),
@@ -132,11 +174,13 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200) -
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
             data, places = text_bytes(batch.column(text_col))
-            spans, out = batch.column("_spans"), []
+            runs, copies, out = batch.column("_runs"), batch.column("_copies").to_pylist(), []
             for i, (a, b) in enumerate(zip(places[:-1], places[1:])):
                 depth = np.zeros(b - a + 1, np.int64)
-                if spans[i].is_valid:
-                    start, size = (spans[i].values.field(k).to_numpy() for k in (0, 1))
+                if (copies[i] or 0) > 1:
+                    depth[0] = 1
+                elif runs[i].is_valid:
+                    start, size = (runs[i].values.field(k).to_numpy() for k in (0, 1))
                     np.add.at(depth, start, 1)
                     np.add.at(depth, start + size - 1 + length, -1)
                 gone = np.cumsum(depth)[:-1] > 0
@@ -144,4 +188,4 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200) -
             new = [pa.array(c, kind) for c, kind in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), *new], schema.names)
 
-    return docs.join(spans, "_text", "left").select(*columns, "_spans").mapInArrow(cut, schema)
+    return docs.join(found, docs["_text"] == found["text_id"], "left").select(*(docs[c] for c in columns), "_runs", "_copies").mapInArrow(cut, schema)

@@ -93,16 +93,35 @@ def test_groups_of_near_copies_equal_brute_force(spark, words_in, percent):
     assert got == dict(enumerate(label)) and len(set(label)) > 1
 
 
+def _without_repeats(raw, length):
+    """What stays of each byte string, by counting every string of the length."""
+    seen = Counter(b[i:i + length] for b in raw for i in range(len(b) - length + 1))
+    kept = []
+    for b in raw:
+        gone = {p + k for p in range(len(b) - length + 1) if seen[b[p:p + length]] > 1 for k in range(length)}
+        kept.append(bytes(c for p, c in enumerate(b) if p not in gone))
+    return kept
+
+
 def test_repeated_strings_equal_brute_force(docs, empty):
-    raw = [(t or "").encode() for t in TEXTS]
-    seen = Counter(b[i:i + 20] for b in raw for i in range(len(b) - 19))
-    got = {r.doc_id: bytes(r.kept) for r in repeat_dedup.remove_repeats(docs, length=20).collect()}
-    for i, b in enumerate(raw):
-        gone = {p + k for p in range(len(b) - 19) if seen[b[p:p + 20]] > 1 for k in range(20)}
-        assert got[i] == bytes(c for p, c in enumerate(b) if p not in gone)
+    want = _without_repeats([(t or "").encode() for t in TEXTS], 20)
+    assert {r.doc_id: bytes(r.kept) for r in repeat_dedup.remove_repeats(docs, length=20).collect()} == dict(enumerate(want))
     assert repeat_dedup.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("length", [11, 20, 57])
+def test_shifted_and_overlapping_repeats_equal_brute_force(spark, length):
+    """Passages at changing offsets, periodic texts and edited copies, with repeats just short of the length."""
+    rng = random.Random(length)
+    letters = lambda n: "".join(rng.choice("abcdé") for _ in range(n))
+    passages = [letters(length + extra) for extra in (-2, -1, 0, 1, 40, 90)]
+    texts = [letters(rng.randrange(60)) + rng.choice(passages) + letters(rng.randrange(60)) for _ in range(150)]
+    texts += ["ab" * n for n in range(length // 2 - 1, length + 3)] + ["q" * length, "z" * (length + 1), "abc" * length, texts[0], texts[0]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: bytes(r.kept) for r in repeat_dedup.remove_repeats(docs, length=length).collect()}
+    assert got == dict(enumerate(_without_repeats([t.encode() for t in texts], length)))
+
+
 def test_top_k_equals_brute_force(spark):
     vectors = {i: [(i * 7) % 5 - 2, (i * 3) % 7 - 3] for i in range(60)}
     rows = [*vectors.items(), (100, None), (None, [1, 1]), (3, vectors[3])]
