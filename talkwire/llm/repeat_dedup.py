@@ -17,7 +17,7 @@ so a passage that sits in a third of all texts spreads over several tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import product
 
 import numpy as np
@@ -30,6 +30,8 @@ from talkwire.llm.jaccard_join import store
 from talkwire.llm.words import mix, powers, slices, text_bytes
 
 SLICE = 1_000_000
+# Sampled places are sorted in so many rounds, each with its share of the names, to need less disk at once.
+ROUNDS = 4
 PLACES = "name long, whole long, text_id long, start long, size long"
 
 
@@ -125,11 +127,15 @@ def compare_neighbours(rows: DataFrame, name: str) -> DataFrame:
 
 def repeated_places(texts: DataFrame, length: int) -> DataFrame:
     """Where repeated strings start in distinct texts (text_id, text): text_id, start, and size of each run of starts."""
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SLICE):
-            name, whole, text, start, size = sampled_places(*text_bytes(batch.column("text")), length)
-            ids = batch.column("text_id").take(pa.array(text))
-            yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(whole), ids, pa.array(start), pa.array(size)], ["name", "whole", "text_id", "start", "size"])
+    def sorted_places(share: int) -> DataFrame:
+        def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text", SLICE):
+                found = sampled_places(*text_bytes(batch.column("text")), length)
+                name, whole, text, start, size = (column[found[0] % ROUNDS == share] for column in found)
+                ids = batch.column("text_id").take(pa.array(text))
+                yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(whole), ids, pa.array(start), pa.array(size)], ["name", "whole", "text_id", "start", "size"])
+
+        return compare_neighbours(texts.select("text_id", "text").mapInArrow(sample, PLACES), "sampled-places")
 
     def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE):
@@ -146,7 +152,7 @@ def repeated_places(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(np.zeros_like(at)), ids, pa.array(at - places[text]), pa.array(np.ones_like(at))],
                                              ["name", "whole", "text_id", "start", "size"])
 
-    sampled = compare_neighbours(texts.select("text_id", "text").mapInArrow(sample, PLACES), "sampled-places")
+    sampled = reduce(DataFrame.unionByName, [sorted_places(share) for share in range(ROUNDS)])
     runs = sampled.where("unsettled").groupBy("text_id").agg(F.collect_set(F.struct("start", "size")).alias("runs"))
     rest = texts.join(runs, "text_id").select("text_id", "text", "runs").mapInArrow(remaining, PLACES)
     return sampled.unionByName(compare_neighbours(rest, "remaining-places")).where("repeated").select("text_id", "start", "size")
