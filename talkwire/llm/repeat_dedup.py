@@ -30,7 +30,7 @@ from talkwire.llm.jaccard_join import store
 from talkwire.llm.words import mix, powers, slices, text_bytes
 
 SLICE = 1_000_000
-# Sampled places are sorted in so many rounds, each with its share of the names, to need less disk at once.
+# Places are sorted in so many rounds, each with its share of the names, to need less disk at once.
 ROUNDS = 4
 PLACES = "name long, whole long, text_id long, start long, size long"
 
@@ -98,6 +98,8 @@ def _flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = repeated | unsettled | edge
         keep[:known] = False
         keep[-1] &= ended
+        # Only ends are compared again, so the others need no names any more.
+        rows = np.concatenate([np.where(edge, rows[:2], 0), rows[2:]])
         return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (*rows, repeated, unsettled, edge)],
                                           ["name", "whole", "text_id", "start", "size", "repeated", "unsettled", "edge"])
 
@@ -127,35 +129,40 @@ def compare_neighbours(rows: DataFrame, name: str) -> DataFrame:
 
 def repeated_places(texts: DataFrame, length: int) -> DataFrame:
     """Where repeated strings start in distinct texts (text_id, text): text_id, start, and size of each run of starts."""
-    def sorted_places(share: int) -> DataFrame:
+    def rows(batch: pa.RecordBatch, share: int, name: np.ndarray, whole: np.ndarray, text: np.ndarray, *run: np.ndarray) -> pa.RecordBatch:
+        """The places whose names belong to a round's share."""
+        own = name % ROUNDS == share
+        ids = batch.column("text_id").take(pa.array(text[own]))
+        return pa.RecordBatch.from_arrays([pa.array(name[own]), pa.array(whole[own]), ids, *(pa.array(c[own]) for c in run)],
+                                          ["name", "whole", "text_id", "start", "size"])
+
+    def sampled_share(share: int) -> DataFrame:
         def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text", SLICE):
-                found = sampled_places(*text_bytes(batch.column("text")), length)
-                name, whole, text, start, size = (column[found[0] % ROUNDS == share] for column in found)
-                ids = batch.column("text_id").take(pa.array(text))
-                yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(whole), ids, pa.array(start), pa.array(size)], ["name", "whole", "text_id", "start", "size"])
+                yield rows(batch, share, *sampled_places(*text_bytes(batch.column("text")), length))
 
         return compare_neighbours(texts.select("text_id", "text").mapInArrow(sample, PLACES), "sampled-places")
 
-    def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SLICE):
-            data, places = text_bytes(batch.column("text"))
-            depth = np.zeros(len(data) + 1, np.int64)
-            for begin, runs in zip(places, batch.column("runs")):
-                start, size = (runs.values.field(k).to_numpy() for k in (0, 1))
-                np.add.at(depth, begin + start, 1)
-                np.add.at(depth, begin + start + size, -1)
-            at = np.flatnonzero(np.cumsum(depth) > 0)
-            text = np.searchsorted(places, at, "right") - 1
-            name = hashes(prefix_sums(data), at, at + length).view(np.int64)
-            ids = batch.column("text_id").take(pa.array(text))
-            yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(np.zeros_like(at)), ids, pa.array(at - places[text]), pa.array(np.ones_like(at))],
-                                             ["name", "whole", "text_id", "start", "size"])
-
-    sampled = reduce(DataFrame.unionByName, [sorted_places(share) for share in range(ROUNDS)])
+    def remaining_share(share: int) -> DataFrame:
+        def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text", SLICE):
+                data, places = text_bytes(batch.column("text"))
+                depth = np.zeros(len(data) + 1, np.int64)
+                for begin, runs in zip(places, batch.column("runs")):
+                    start, size = (runs.values.field(k).to_numpy() for k in (0, 1))
+                    np.add.at(depth, begin + start, 1)
+                    np.add.at(depth, begin + start + size, -1)
+                at = np.flatnonzero(np.cumsum(depth) > 0)
+                text = np.searchsorted(places, at, "right") - 1
+                name = hashes(prefix_sums(data), at, at + length).view(np.int64)
+                yield rows(batch, share, name, np.zeros_like(at), text, at - places[text], np.ones_like(at))
+
+        return compare_neighbours(texts.join(runs, "text_id").select("text_id", "text", "runs").mapInArrow(spell, PLACES), "remaining-places")
+
+    sampled = reduce(DataFrame.unionByName, map(sampled_share, range(ROUNDS)))
     runs = sampled.where("unsettled").groupBy("text_id").agg(F.collect_set(F.struct("start", "size")).alias("runs"))
-    rest = texts.join(runs, "text_id").select("text_id", "text", "runs").mapInArrow(remaining, PLACES)
-    return sampled.unionByName(compare_neighbours(rest, "remaining-places")).where("repeated").select("text_id", "start", "size")
+    remaining = reduce(DataFrame.unionByName, map(remaining_share, range(ROUNDS)))
+    return sampled.unionByName(remaining).where("repeated").select("text_id", "start", "size")
 
 
 def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200) -> DataFrame:
