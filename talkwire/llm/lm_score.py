@@ -2,14 +2,16 @@
 
 A small network reads two words to the left and two to the right and gives a probability for each symbol
 in between. A symbol is one of the commonest words of the whole corpus or a class of rarer words that
-end alike. Word counts come from all documents. Training runs where the documents are: in each round,
-every task goes through its documents from the same weights, and Spark averages what they learn, so
-nothing but two small tables of fixed size reaches the driver.
+end alike. A rarer word's probability is that of its class times the word's share of the class, by counts
+of every word of all documents. Training runs where the documents are: in each round, every task goes
+through its documents from the same weights, and Spark averages what they learn. Only tables of bounded
+size reach the driver; counts of further words are joined to the texts that hold them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -19,40 +21,95 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talkwire.llm.decontaminate import INSIDE
-from talkwire.llm.words import find_words, slices, text_bytes
+from talkwire.llm.words import Words, find_words, slices, text_bytes
+from talkwire.session import work_path
 
 COMMON, ENDINGS, WIDTH, SIDES = 96, 32, 16, (-2, -1, 1, 2)
 SYMBOLS = COMMON + ENDINGS
-# In each round every fourth word is a target, another one each time; all words are context.
-STRIDE, ROUNDS, STEP_WORDS, RATE = 4, 2, 1024, 0.1
+# The rounds share out all words as targets, so that each is one once; all words are context in each round.
+ROUNDS, STEP_WORDS, RATE = 2, 1024, 0.1
+# Counts of so many words (16 bytes each) are sent to every task; more are joined by a shuffle.
+MOST_SENT_WORDS = 1_000_000
+# Bytes with A-Z as a-z, as in word hashes.
+FOLDED = np.arange(256)
+FOLDED[65:91] += 32
 
 
-def common_words(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Sorted hashes of the commonest words of all documents."""
+@dataclass
+class Vocabulary:
+    """Word counts of all documents. Words that are in neither table occur once."""
+
+    common: np.ndarray  # sorted hashes of the commonest words
+    totals: np.ndarray  # of each symbol: log of how often its words occur, 0 for a common word
+    sent: np.ndarray  # sorted hashes of words that occur often enough to be sent to every task
+    logs: np.ndarray  # log of the count of each of them, 0 for a common word
+    others: DataFrame | None  # word and n of those that occur more than once but are not sent
+
+
+def _endings(data: np.ndarray, words: Words) -> np.ndarray:
+    """The class of each word by its last two bytes."""
+    if not len(words.hash):
+        return np.zeros(0, np.int64)
+    return (FOLDED[data[words.end - 1]] * 31 + FOLDED[data[np.maximum(words.end - 2, words.start)]]) % ENDINGS
+
+
+def _look_up(hashes: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of hashes in a sorted table, and whether they are there."""
+    if not len(table):
+        return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+    at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
+    return at, table[at] == hashes
+
+
+def common_words(docs: DataFrame, text_col: str = "text", most_sent: int = MOST_SENT_WORDS) -> Vocabulary:
+    """Count the words of all documents and find the commonest."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
-            word, n = np.unique(find_words(*text_bytes(batch.column(text_col)), INSIDE).hash, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n, pa.int64())], ["word", "n"])
-
-    counts = docs.select(text_col).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()
-    return np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
+            data, places = text_bytes(batch.column(text_col))
+            words = find_words(data, places, INSIDE)
+            word, at, n = np.unique(words.hash, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(_endings(data, words)[at]), pa.array(n, pa.int64())], ["word", "ending", "n"])
 
+    path = work_path(docs.sparkSession, "word-counts")
+    docs.select(text_col).mapInArrow(count, "word long, ending long, n long").groupBy("word", "ending").agg(F.sum("n").alias("n")).write.parquet(path)
+    counts = docs.sparkSession.read.parquet(path)
 
-def _symbols(column: pa.Array, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's symbol, its neighbours' symbols (SYMBOLS beyond a text's ends), and its text."""
+    top = counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()
+    common = np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
+    totals = np.zeros(ENDINGS)
+    for r in counts.groupBy("ending").agg(F.sum("n").alias("n")).collect():
+        totals[r["ending"]] = r["n"]
+    for r in top:
+        totals[r["ending"]] -= r["n"]
+
+    # The more binary digits a count has, the earlier its word is sent.
+    digits, room, least = F.length(F.bin("n")), most_sent, 65
+    for r in counts.where("n > 1").groupBy(digits.alias("digits")).count().orderBy(F.desc("digits")).collect():
+        room -= r["count"]
+        if room < 0:
+            break
+        least = r["digits"]
+    else:
+        least = 2
+    sent = counts.where((F.col("n") > 1) & (digits >= least)).select("word", "n").toArrow()
+    word, n = sent.column("word").to_numpy().view(np.uint64), sent.column("n").to_numpy()
+    order = np.argsort(word)
+    word, logs = word[order], np.where(np.isin(word[order], common), 0, np.log(n[order]))
+    others = counts.where((F.col("n") > 1) & (digits < least)).select("word", "n") if least > 2 else None
+    return Vocabulary(common, np.concatenate([np.zeros(COMMON), np.log(np.maximum(totals, 1))]), word, logs, others)
+
+
+def _symbols(column: pa.Array, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, Words]:
+    """Each word's symbol, its neighbours' symbols (SYMBOLS beyond a text's ends), and the words."""
     data, places = text_bytes(column)
     words = find_words(data, places, INSIDE)
-    n = len(words.hash)
-    own = COMMON + (data[words.end - 1].astype(np.int64) * 31 + data[np.maximum(words.end - 2, words.start)]) % ENDINGS if n else np.zeros(0, np.int64)
-    if len(common) and n:
-        at = np.minimum(np.searchsorted(common, words.hash), len(common) - 1)
-        own = np.where(common[at] == words.hash, at, own)
-    around = np.full((len(SIDES), n), SYMBOLS)
+    at, known = _look_up(words.hash, common)
+    own = np.where(known, at, COMMON + _endings(data, words))
+    around = np.full((len(SIDES), len(own)), SYMBOLS)
     for row, side in zip(around, SIDES):
         to, of = (slice(-side, None), slice(None, side)) if side < 0 else (slice(None, -side), slice(side, None))
         row[to] = np.where(words.text[to] == words.text[of], own[of], SYMBOLS)
-    return own, around, words.text
+    return own, around, words
 
 
 class Network:
@@ -96,23 +153,22 @@ class Network:
             weight -= RATE * gradient / np.sqrt(seen)
 
 
-def train(docs: DataFrame, common: np.ndarray, text_col: str = "text", rounds: int = ROUNDS) -> np.ndarray:
+def train(docs: DataFrame, words: Vocabulary, text_col: str = "text", rounds: int = ROUNDS) -> np.ndarray:
     """Weights learned from all documents: each task's result counts by the words it has seen."""
     weights = Network().flat()
     for turn in range(rounds):
-        shared = docs.sparkSession.sparkContext.broadcast((weights, common))
+        shared = docs.sparkSession.sparkContext.broadcast((weights, words.common))
 
         def learn(batches: Iterator[pa.RecordBatch], turn: int = turn) -> Iterator[pa.RecordBatch]:
             start, common = shared.value
             network, words = Network(start), 0
             for batch in slices(batches, text_col):
                 own, around, _ = _symbols(batch.column(text_col), common)
-                own, around = own[turn::STRIDE], around[:, turn::STRIDE]
-                order = np.random.default_rng(len(own)).permutation(len(own))
-                for i in range(0, len(own), STEP_WORDS):
+                order = np.random.default_rng(len(own)).permutation(len(own))[turn::rounds]
+                for i in range(0, len(order), STEP_WORDS):
                     part = order[i : i + STEP_WORDS]
                     network.learn(own[part], around[:, part])
-                words += len(own)
+                words += len(order)
             if words:
                 yield pa.RecordBatch.from_arrays([pa.array([float(words)]), pa.array([network.flat()], pa.list_(pa.float32()))], ["words", "weights"])
 
@@ -125,25 +181,49 @@ def train(docs: DataFrame, common: np.ndarray, text_col: str = "text", rounds: i
     return weights
 
 
-def score(docs: DataFrame, common: np.ndarray, weights: np.ndarray, text_col: str = "text") -> DataFrame:
+def _other_counts(docs: DataFrame, words: Vocabulary, text_col: str) -> DataFrame:
+    """Per text with words whose counts are not sent to every task: _hash of the text and _more, the sum of their log counts."""
+    shared = docs.sparkSession.sparkContext.broadcast((words.common, words.sent))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, sent = shared.value
+        for batch in slices(batches, "text"):
+            found = find_words(*text_bytes(batch.column("text")), INSIDE)
+            other = ~_look_up(found.hash, sent)[1]
+            other[other] = ~_look_up(found.hash[other], common)[1]
+            (text, word), times = np.unique(np.stack([found.text[other], found.hash[other].view(np.int64)]), axis=1, return_counts=True)
+            yield pa.RecordBatch.from_arrays([batch.column("_hash").take(pa.array(text)), pa.array(word), pa.array(times, pa.int64())], ["_hash", "word", "times"])
+
+    texts = docs.select(F.xxhash64(text_col).alias("_hash"), F.col(text_col).alias("text"))
+    once = texts.mapInArrow(find, "_hash long, word long, times long").groupBy("_hash", "word").agg(F.max("times").alias("times"))
+    return once.join(words.others, "word").groupBy("_hash").agg(F.sum(F.col("times") * F.log("n")).alias("_more"))
+
+
+def score(docs: DataFrame, words: Vocabulary, weights: np.ndarray, text_col: str = "text") -> DataFrame:
     """Add ``n_scored`` (words) and ``log_likelihood`` (sum of their conditional log-probabilities).
 
-    Null texts and texts without words have 0 of both. Input columns of the two names are replaced.
+    Null texts and texts without words have 0 of both. Words that were not counted score like those that occur
+    once. Input columns of the two names are replaced.
     """
     docs = docs.drop("n_scored", "log_likelihood")
     schema = T.StructType([*docs.schema.fields, T.StructField("n_scored", T.LongType()), T.StructField("log_likelihood", T.DoubleType())])
-    shared = docs.sparkSession.sparkContext.broadcast((weights, common))
+    shared = docs.sparkSession.sparkContext.broadcast((weights, words.common, words.totals, words.sent, words.logs))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, common = shared.value
+        weights, common, totals, sent, counts = shared.value
         network = Network(weights)
         for batch in slices(batches, text_col):
-            own, around, text = _symbols(batch.column(text_col), common)
-            logs = np.zeros(len(own))
+            own, around, found = _symbols(batch.column(text_col), common)
+            logs, (at, known) = -totals[own], _look_up(found.hash, sent)
+            logs[known] += counts[at[known]]
             for i in range(0, len(own), 4096):
                 part = own[i : i + 4096]
-                logs[i : i + 4096] = network.foresee(around[:, i : i + 4096])[1][np.arange(len(part)), part]
-            new = [pa.array(np.bincount(text, minlength=batch.num_rows), pa.int64()), pa.array(np.bincount(text, logs, batch.num_rows), pa.float64())]
+                logs[i : i + 4096] += network.foresee(around[:, i : i + 4096])[1][np.arange(len(part)), part]
+            new = [pa.array(np.bincount(found.text, minlength=batch.num_rows), pa.int64()), pa.array(np.bincount(found.text, logs, batch.num_rows), pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], schema.names)
 
-    return docs.mapInArrow(add, schema)
+    scored = docs.mapInArrow(add, schema)
+    if words.others is None:
+        return scored
+    more = scored.withColumn("_hash", F.xxhash64(text_col)).join(_other_counts(docs, words, text_col), "_hash", "left")
+    return more.withColumn("log_likelihood", F.col("log_likelihood") + F.coalesce("_more", F.lit(0.0))).select(schema.names)

@@ -1,4 +1,5 @@
 """Operators against brute force, exact round trips and held-out labels, on small invented rows with odd ones."""
+import math
 import os
 import random
 from collections import Counter
@@ -168,6 +169,26 @@ def test_training_raises_the_likelihood(docs):
     assert likely[0] < likely[1] < 0
 
 
+def test_every_word_is_learned_as_a_target(spark):
+    rows = spark.createDataFrame([(i, "red green blue grey " * 20_000) for i in range(4)], "doc_id long, text string")
+    words = lm_score.common_words(rows)
+    got = lm_score.score(rows, words, lm_score.train(rows, words)).head()
+    assert got.log_likelihood / got.n_scored > -0.5
+
+
+def test_rare_words_of_one_ending_score_by_their_counts(spark):
+    # Invented words: 96 common ones, then some of one ending that occur 40, 3 and 1 times.
+    common = " ".join(f"w{i}" for i in range(96))
+    rows = [(i, common) for i in range(50)] + [(100 + i, "w1 walking w2") for i in range(40)] + [(200 + i, "w1 talking w2") for i in range(3)] + [(300, "w1 zorbing w2")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    every, few = lm_score.common_words(table), lm_score.common_words(table, most_sent=97)
+    assert every.others is None and few.others is not None
+    weights = lm_score.train(table, every)
+    got, joined = ({r.doc_id: r.log_likelihood for r in lm_score.score(table, w, weights).collect()} for w in (every, few))
+    assert got[100] - got[200] == pytest.approx(math.log(40 / 3)) and got[200] - got[300] == pytest.approx(math.log(3))
+    assert joined == pytest.approx(got) and len(joined) == len(rows)
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     import corpus_pipeline
 
