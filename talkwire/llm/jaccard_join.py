@@ -244,12 +244,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     do rows with a null id. Repeated rows link with each other. Shingles and sets are told apart by 64-bit hashes.
     """
     sizes = store(set_sizes(docs, id_col, text_col, words_in), "set-sizes")
+    # Every node of a group needs a stored set, and sets are read by id.
+    docs = docs.where(F.col(id_col).isNotNull())
     group = Window.partitionBy("segment")
     members = store(
         segment_sums(docs, text_col, words_in, percent, sizes.count())
         .withColumns({"first": F.min("node").over(group), "last": F.max("node").over(group)})
         .where(F.col("first") != F.col("last")).select("segment", "node", "first").distinct(), "segment-members")
-    sets = _candidate_sets(docs.where(F.col(id_col).isNotNull()), id_col, text_col, words_in, sizes.where("id is not null"), members.select("node").distinct())
+    sets = _candidate_sets(docs, id_col, text_col, words_in, sizes.where("id is not null"), members.select("node").distinct())
 
     groups = members.select(F.col("first").alias("key"), "node").distinct()
     links = labels = None

@@ -94,6 +94,18 @@ def test_groups_of_near_copies_equal_brute_force(spark, words_in, percent):
     assert got == dict(enumerate(label)) and len(set(label)) > 1
 
 
+def test_rows_without_id_part_no_near_copies(spark):
+    """Each row without id lies between two near copies; in some of the groups its set has the smallest number."""
+    rows = []
+    for group in range(12):
+        words = [f"g{group}w{i}" for i in range(80)]
+        rows += [(None, " ".join(words)), (2 * group, " ".join([*words, "x"])), (2 * group + 1, " ".join([*words, "y"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = jaccard_join.similar_documents(docs, words_in=3, percent=90).collect()
+    assert {r.doc_id: r.component_id for r in got if r.doc_id is not None} == {i: i // 2 * 2 for i in range(24)}
+    assert sum(r.doc_id is None and r.component_id is None for r in got) == 12
+
+
 def _without_repeats(raw, length):
     """What stays of each byte string, by counting every string of the length."""
     seen = Counter(b[i:i + length] for b in raw for i in range(len(b) - length + 1))
