@@ -27,6 +27,8 @@ from talkwire.session import work_path
 MOST_DRAWS = 60
 # So many entities drawn again go to every task as a table; more are joined to the texts that hold them.
 MOST_SHARED = 200_000
+# An invented name gets one more syllable each time that it was drawn so often, so the supply grows with the names.
+DRAWS_A_SYLLABLE = 3
 HEX = "0123456789abcdef"
 
 # Titles that come before a name, with the gender they tell.
@@ -111,7 +113,7 @@ def stand_in(kind: str, key: str, secret: bytes, draw: int = 0) -> str:
         syllables, endings = SYLLABLES["cyrillic" if re.search("[а-яё]", key) else "latin"]
         role, gender = kind.split("-")
         ending = endings[gender] if role == "given" or endings is SYLLABLES["cyrillic"][1] else ""
-        return "".join(syllables[pick(len(syllables))] for _ in range(2 if role == "given" else 4)) + ending
+        return "".join(syllables[pick(len(syllables))] for _ in range((2 if role == "given" else 4) + draw // DRAWS_A_SYLLABLE)) + ending
     if kind == "secret" and set(key) <= set(HEX):
         return "".join(HEX[pick(16)] for _ in key)
     ends = key.rfind(".") if kind == "email" else len(key)

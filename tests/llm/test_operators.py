@@ -164,6 +164,14 @@ def test_stand_ins_are_distinct_and_consistent(spark):
     assert got[3].text is None and got[3].entities == []
 
 
+def test_stand_ins_suffice_for_many_given_names(spark):
+    # Invented given names, more than two syllables can stand in for.
+    names = [f"{a}{b}{c}a".capitalize() for a in "bdfgklmnpr" for b in ("ae", "io", "ou", "ei") for c in "bdfgklmnprstvwxz"]
+    rows = spark.createDataFrame([(i, f"Frau {name} Schmidt") for i, name in enumerate(names)], "doc_id long, text string")
+    got = [r.text.split()[1] for r in pii.replace_entities(rows, b"key").collect()]
+    assert len(set(got)) == len(names) and not set(got) & set(names)
+
+
 def test_held_out_toxic_texts_score_higher(spark, empty):
     # Invented insult in every third text; the surrounding words vary.
     rows = [(i, " ".join(f"w{(i * 31 + k * k) % 97}" for k in range(20)) + (" blorpish" if i % 3 == 0 else "") + f" w{i % 89}", int(i % 3 == 0)) for i in range(240)]
