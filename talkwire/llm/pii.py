@@ -3,6 +3,8 @@
 Each entity has a canonical key (digits of a number, lower-case address, single name word), and its
 stand-in is drawn from a keyed hash of that key. So one entity gets one stand-in wherever and however it
 is written. Stand-ins keep separators, case, length and check digits; those of names keep gender and script.
+Names are found after a title, and then wherever else the same text has them with a capital. People whom a
+text never gives a title are not found.
 
 Before texts are rewritten, the distinct entities of the whole table are checked against each other: a
 stand-in that equals a real entity or another's stand-in is drawn again. Only the entities drawn again
@@ -50,6 +52,7 @@ PATTERNS = {
 }
 DIGIT = re.compile(r"\d")
 SECRET_WORD = re.compile(r"(?i)password|passwd|token|secret|api_?key")
+CAPITALISED = re.compile(r"\b[^\W\d_a-zа-я][^\W\d_]+\b")
 TITLE = re.compile(r"\b(?:%s)\b" % "|".join(TITLES))
 
 
@@ -68,6 +71,12 @@ def find(text: str) -> list[tuple[int, int, str]]:
                     start += len(word) + 1
             else:
                 found.append((*m.span(m.lastindex or 0), kind))
+    names: dict[str, str] = {}
+    for start, end, kind in found:
+        if "-" in kind:
+            names.setdefault(text[start:end].lower(), kind)
+    if names:
+        found += [(*m.span(), names[m[0].lower()]) for m in CAPITALISED.finditer(text) if m[0].lower() in names]
     rank = {kind: i for i, kind in enumerate(PATTERNS)}
     kept: list[tuple[int, int, str]] = []
     for start, end, kind in sorted(found, key=lambda x: (x[0], rank.get(x[2], 9))):
@@ -157,7 +166,11 @@ def entities(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _drawn_again(docs: DataFrame, text_col: str, secret: bytes) -> DataFrame:
-    """Entities whose first stand-in equals a real entity or another's stand-in: kind, key, draw and new."""
+    """Entities whose stand-in is not the first one drawn for their kind: kind, key and new.
+
+    Those are entities whose first stand-in equals a real entity or another's stand-in, and given names that
+    some titles show with another gender than most do, or with none.
+    """
     entity = "kind string, key string"
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +185,12 @@ def _drawn_again(docs: DataFrame, text_col: str, secret: bytes) -> DataFrame:
         table.write.parquet(path)
         return spark.read.parquet(path)
 
-    drawn = store(entities(docs, text_col).select("kind", "key").distinct().withColumn("draw", F.lit(0))
+    # A given name has the gender that most texts tell; titles that tell none count only where no others are.
+    role = F.when(F.col("kind").startswith("given-"), "given").otherwise(F.col("kind"))
+    told = F.struct(F.col("kind") != "given-n", "texts", "kind")
+    found = store(entities(docs, text_col).groupBy("kind", "key").agg(F.count(F.lit(1)).alias("texts"))
+                  .withColumn("settled", F.max(told).over(Window.partitionBy(role, "key"))["kind"]).select("kind", "key", "settled"))
+    drawn = store(found.select(F.col("settled").alias("kind"), "key").distinct().withColumn("draw", F.lit(0))
                   .mapInArrow(draw, f"{entity}, draw int, new string"))
     real = drawn.select(F.col("key").alias("new")).distinct()
     for _ in range(MOST_DRAWS):
@@ -183,7 +201,8 @@ def _drawn_again(docs: DataFrame, text_col: str, secret: bytes) -> DataFrame:
         )
         again = store(clash.mapInArrow(draw, f"{entity}, draw int, new string"))
         if again.isEmpty():
-            return drawn.where(F.col("draw") > 0)
+            other = found.join(drawn.withColumnRenamed("kind", "settled"), ["settled", "key"])
+            return other.where((F.col("draw") > 0) | (F.col("kind") != F.col("settled"))).select("kind", "key", "new")
         drawn = store(drawn.join(again, ["kind", "key"], "left_anti").unionByName(again))
     raise ValueError("some entities have too few stand-ins of their format to stay distinct")
 

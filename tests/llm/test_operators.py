@@ -164,6 +164,17 @@ def test_stand_ins_are_distinct_and_consistent(spark):
     assert got[3].text is None and got[3].entities == []
 
 
+def test_names_keep_one_stand_in_without_and_with_any_title(spark):
+    # Invented people.
+    texts = ["Mr John Smith called. Smith said JOHN would come, not Smithson.", "Dr Anna Schmidt", "Frau Anna Schmidt", "Anna met Miss Anna Schmidt."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in pii.replace_entities(rows, b"key").collect()}
+    first = got[0].replace(".", "").replace(",", "").split()
+    assert first[4] == first[2] != "Smith" and first[6] == first[1].upper() != "JOHN" and first[-1] == "Smithson"
+    anna = got[1].split()[1]
+    assert anna != "Anna" and anna.endswith("a") and got[2].split()[1] == anna and got[3].split()[0] == got[3].split()[3] == anna
+
+
 def test_stand_ins_suffice_for_many_given_names(spark):
     # Invented given names, more than two syllables can stand in for.
     names = [f"{a}{b}{c}a".capitalize() for a in "bdfgklmnpr" for b in ("ae", "io", "ou", "ei") for c in "bdfgklmnprstvwxz"]
