@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talkwire.session import work_path
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -57,3 +59,10 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     if not snaps:
         raise FileNotFoundError(f"no committed table under {root}")
     return spark.read.parquet(f"{root.rstrip('/')}/snapshot={snaps[-1]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` into a new folder of the shared work area and return it read back, so its lineage ends there."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
