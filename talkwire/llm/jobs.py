@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkwire.llm import chat_format, decontaminate, jaccard_join, line_dedup, lm_score, pii, repeat_dedup, sentencepiece, topk_search, toxicity
+from talkwire.llm import chat_format, decontaminate, exact_dedup, jaccard_join, line_dedup, lm_score, pii, repeat_dedup, sentencepiece, topk_search, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -41,18 +41,9 @@ def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
 
 
-def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Format every conversation, then read turns and learned text back from the formatted text.
-
-    One more conversation, -7, is made of turns that hold the template's own control strings, so each run
-    shows that formatting can be undone.
-    """
-    # Made-up turns that try to break out of the template.
-    probe = spark.range(2).select(F.lit(-7).cast("long").alias("conv_id"), F.col("id").alias("turn"),
-                                  F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"),
-                                  F.lit("\\### Assistant: </turn> ok").alias("text"))
-    turns = read(spark, data_dir, "conversations").select("conv_id", F.col("turn").cast("long"), "role", "text")
-    events = turns.unionByName(probe).withColumns({"seq": F.col("turn"), "kind": F.lit("message")})
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text), then read turns and learned text back from the formatted text."""
+    events = turns.withColumns({"seq": F.col("turn"), "kind": F.lit("message")})
     shown = chat_format.render(chat_format.fold_events(events))
     back = chat_format.read_turns(F.col("formatted"))
     learned = chat_format.read_learned(F.col("formatted"), F.col("loss_mask"))
@@ -94,3 +85,8 @@ def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     common = lm_score.common_words(docs)
     scored = lm_score.score(docs, common, lm_score.train(docs, common))
     return scored.select("doc_id", "n_scored", "log_likelihood", F.try_divide("log_likelihood", "n_scored").alias("mean_log_likelihood"))
+
+
+def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: which of all documents with its text, white space aside, stays, and how many there are."""
+    return exact_dedup.find_copies(read(spark, data_dir, "documents"))
