@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkwire.llm import chat_format, decontaminate, exact_dedup, jaccard_join, line_dedup, lm_score, pii, repeat_dedup, sentencepiece, topk_search, toxicity
+from talkwire.llm import chat_format, decontaminate, exact_dedup, jaccard_join, line_dedup, lm_score, phrases, pii, repeat_dedup, sentencepiece, topk_search, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -90,3 +90,8 @@ def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: which of all documents with its text, white space aside, stays, and how many there are."""
     return exact_dedup.find_copies(read(spark, data_dir, "documents"))
+
+
+def phrases_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words hold together best."""
+    return phrases.collocations(read(spark, data_dir, "documents"))
