@@ -6,10 +6,10 @@ DataFrames so the same steps serve held-out splits and experiment grids.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +19,10 @@ from talkwire.functions.lexicons import stop_word_list
 from talkwire.operators import evaluate as ev
 from talkwire.operators import naive_bayes as nb
 from talkwire.operators import vectorize as vz
+from talkwire.operators.chain import fit_links, score_links
+from talkwire.operators.sparse import number_terms, vectors
 from talkwire.sources import tables as tb
-from talkwire.plans.label_fits import fit_each, positive_probability
-
-# Vocabulary sizes above this are not collected to the driver for MLlib vectors.
-MAX_DRIVER_VOCABULARY = 2_000_000
+from talkwire.operators.label_fits import fit_each
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,84 +263,56 @@ def held_out_evaluation(spark, data_dir, parts: int = 5, seed: int = 17):
     return ev.auc_by_label(scored)
 
 
-# ---------------------------------------------------------------- MLlib vectors
+# ---------------------------------------------------------------- linear models
 
-def vocabulary_list(train_counts: DataFrame) -> list[str]:
-    vocab = train_counts.select("term").distinct()
-    n = vocab.count()
-    if n > MAX_DRIVER_VOCABULARY:
-        raise ValueError(f"vocabulary of {n} terms is too large for driver-side vectors; cap it first")
-    return [r.term for r in vocab.orderBy("term").collect()]
+def vectors_of(values: DataFrame, train: DataFrame, test: DataFrame) -> DataFrame:
+    """(split, id, features) for all rows, over the training terms of a table (split, id, term, value)."""
+    index = number_terms(values.where(F.col("split") == "train"))
+    rows = train.select(F.lit("train").alias("split"), "id").unionByName(test.select(F.lit("test").alias("split"), "id"))
+    return vectors(values.join(index, "term"), rows, ["split", "id"], index.count())
 
 
-def tfidf_vectors(train: DataFrame, test: DataFrame) -> tuple[DataFrame, list[str]]:
-    """(split, id, features) sparse TF-IDF vectors over the training vocabulary in term order.
+def tfidf_vectors(train: DataFrame, test: DataFrame) -> DataFrame:
+    return vectors_of(tfidf_of(train, test).withColumnRenamed("weight", "value"), train, test)
 
-    Counting, scaling and normalising run as MLlib transformers inside the JVM; only the
-    vocabulary and its idf vector (model-sized) pass through the driver.
-    """
-    counts = term_counts_of(train, None)
-    vocab = vocabulary_list(counts)
-    n_train = count_rows(train)
-    dfs = {r.term: r.df for r in vz.document_frequencies(counts).select("term", "df").collect()}
-    import math
-
-    idf = [math.log((1.0 + n_train) / (1.0 + dfs[t])) + 1.0 for t in vocab]
-    docs = train.select(F.lit("train").alias("split"), "id", "comment_text").unionByName(
-        test.select(F.lit("test").alias("split"), "id", "comment_text")
-    ).select("split", "id", vz.word_terms(F.col("comment_text")).alias("_terms"))
-    cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="_terms", outputCol="_tf")
-    scaled = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf", outputCol="_raw").transform(cv.transform(docs))
-    normed = Normalizer(p=2.0, inputCol="_raw", outputCol="features").transform(scaled)
-    return normed.select("split", "id", "features"), vocab
-
-
-def count_vectors(train: DataFrame, test: DataFrame) -> tuple[DataFrame, list[str]]:
-    """(split, id, features) sparse term-count vectors over the training vocabulary in term order."""
-    vocab = vocabulary_list(term_counts_of(train, None))
-    docs = train.select(F.lit("train").alias("split"), "id", "comment_text").unionByName(
-        test.select(F.lit("test").alias("split"), "id", "comment_text")
-    ).select("split", "id", vz.word_terms(F.col("comment_text")).alias("_terms"))
-    cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="_terms", outputCol="features")
-    return cv.transform(docs).select("split", "id", "features"), vocab
-
-
-def _per_label_linear(spark, data_dir, make_estimator, output):
+
+def count_vectors(train: DataFrame, test: DataFrame) -> DataFrame:
+    return vectors_of(count_features(term_counts_of(train, test)), train, test)
+
+
+def _vectors_to_fit(spark, data_dir) -> tuple[DataFrame, DataFrame]:
+    """TF-IDF vectors of training rows with their labels, and of test rows."""
     train, test = train_rows(spark, data_dir), test_rows(spark, data_dir)
-    vecs, _ = tfidf_vectors(train, test)
-    vecs = vecs.cache()
-    labelled = vecs.where(F.col("split") == "train").join(train.select("id", *LABELS), "id").cache()
-    scoring = vecs.where(F.col("split") == "test").select("id", "features")
+    vecs = tfidf_vectors(train, test)
+    labelled = vecs.where(F.col("split") == "train").join(train.select("id", *LABELS), "id").drop("split").cache()
+    return labelled, vecs.where(F.col("split") == "test").select("id", "features")
 
-    def fit_one(l):
-        est = make_estimator().setLabelCol(l).setFeaturesCol("features")
-        return est.fit(labelled.withColumn(l, F.col(l).cast("double")))
 
-    results = [output(model.transform(scoring), l) for l, model in fit_each(fit_one, LABELS).items()]
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+def _logistic() -> LogisticRegression:
+    return LogisticRegression(maxIter=20, regParam=0.001)
 
 
-def pluggable_classifier(spark, data_dir, make_estimator=None):
+def pluggable_classifier(spark, data_dir, make_estimator=_logistic):
     """Binary relevance with any MLlib probabilistic classifier (logistic regression by default)."""
-    make = make_estimator or (lambda: LogisticRegression(maxIter=20, regParam=0.001))
+    labelled, scoring = _vectors_to_fit(spark, data_dir)
+    models = fit_links(labelled, LABELS, make_estimator, chained=False)
+    return _wide_output(score_links(models, scoring, chained=False), None, 0.5)
 
-    def out(scored, l):
-        return scored.select("id", F.lit(l).alias("label"), positive_probability().alias("p"))
 
-    long = _per_label_linear(spark, data_dir, make, out)
-    wide = long.groupBy("id").pivot("label", list(LABELS)).agg(F.first("p"))
-    return wide.select(
-        "id", *[F.col(l).alias(f"prob_{l}") for l in LABELS], *[ev.threshold(F.col(l), 0.5).alias(l) for l in LABELS]
-    )
+def pluggable_chain(spark, data_dir, make_estimator=_logistic, threshold: float = 0.2):
+    """Classifier chain with any MLlib probabilistic classifier; labels are set above ``threshold``."""
+    labelled, scoring = _vectors_to_fit(spark, data_dir)
+    return _wide_output(score_links(fit_links(labelled, LABELS, make_estimator), scoring), None, threshold)
 
 
 def linear_svm(spark, data_dir):
     """One linear SVM per label; margin is the raw score, prediction its sign."""
-    def out(scored, l):
-        margin = vector_to_array("rawPrediction")[1]
-        return scored.select("id", F.lit(l).alias("label"), margin.alias("margin"), (margin > 0).cast("int").alias("prediction"))
+    labelled, scoring = _vectors_to_fit(spark, data_dir)
+
+    def fit_one(l):
+        return LinearSVC(maxIter=15, regParam=0.001, labelCol=l).fit(labelled.withColumn(l, F.col(l).cast("double")))
 
-    return _per_label_linear(spark, data_dir, lambda: LinearSVC(maxIter=15, regParam=0.001), out)
+    margin = vector_to_array("rawPrediction")[1]
+    parts = [model.transform(scoring).select("id", F.lit(l).alias("label"), margin.alias("margin"), (margin > 0).cast("int").alias("prediction"))
+             for l, model in fit_each(fit_one, LABELS).items()]
+    return reduce(DataFrame.unionByName, parts)
