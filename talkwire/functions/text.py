@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # A token: a maximal run of characters that are not white space. The information
 # separators U+001C..U+001F also split, as they do for Python's str.split().
 TOKEN = r"[^\p{IsWhite_Space}\x1c-\x1f]+"
+SPACES = r"[\p{IsWhite_Space}\x1c-\x1f]+"
 # A vectoriser term: two or more Unicode letters, digits or underscores.
 WORD = r"[\p{L}\p{N}_]{2,}"
 # Letters a-z only (spelling words).

@@ -96,6 +96,20 @@ def narrow_numeric_types(df: DataFrame) -> DataFrame:
     return row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
 
 
+def narrow(df: DataFrame) -> DataFrame:
+    """``df`` with each numeric column cast to the type that ``narrow_numeric_types`` gives for its values."""
+    types = {r.column_name: r.to_type for r in narrow_numeric_types(df).collect()}
+    return df.select(*(F.col(f"`{c}`").cast(types.get(c, kind)).alias(c) for c, kind in df.dtypes))
+
+
+def stored_types(df: DataFrame, before: dict[str, str]) -> DataFrame:
+    """Per numeric column of a table: its type before and now, how many values it holds, and their range."""
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+    found = df.agg(*(F.struct(F.lit(c).alias("column_name"), F.lit(before[c]).alias("from_type"), F.lit(dict(df.dtypes)[c]).alias("to_type"), F.count(f"`{c}`").alias("non_null"),
+                              F.min(f"`{c}`").cast("double").alias("min_value"), F.max(f"`{c}`").cast("double").alias("max_value")).alias(f"_{i}") for i, c in enumerate(numeric)))
+    return found.select(F.explode(F.array(*found.columns)).alias("one")).select("one.*")
+
+
 def label_summary(comments: DataFrame) -> DataFrame:
     """Positives and rate per label and for the clean class (no label set)."""
     rows = distinct_comments(comments)

@@ -9,8 +9,12 @@ to test rows by a join on term (broadcast by adaptive execution when small).
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from talkwire.functions import text as tx
 
@@ -116,6 +120,23 @@ def _gram_builder(toks: Column, n: int):
     return gram
 
 
+def neighbour_pairs(parts: Column, separator: str = "") -> Column:
+    """Each two neighbouring strings of an array, joined."""
+    joined = F.zip_with(parts, F.slice(parts, F.lit(2), F.size(parts)), lambda a, b: F.when(b.isNotNull(), F.concat(a, F.lit(separator), b)))
+    return F.filter(joined, lambda pair: pair.isNotNull())
+
+
+@F.pandas_udf(T.StringType())
+def without_accents(text: pd.Series) -> pd.Series:
+    """Compatibility decomposition (NFKD) without combining marks."""
+    def plain(one: str | None) -> str | None:
+        if one is None or one.isascii():
+            return one
+        return "".join(c for c in unicodedata.normalize("NFKD", one) if not unicodedata.combining(c))
+
+    return text.map(plain)
+
+
 def char_wb_ngrams(text: Column, ngram_min: int = 1, ngram_max: int = 2) -> Column:
     """Character n-grams inside word boundaries: each white-space word padded by one space."""
     words = F.transform(tx.tokens(F.lower(text)), lambda w: F.concat(F.lit(" "), w, F.lit(" ")))

@@ -15,6 +15,7 @@ from talkwire.functions.lexicons import emoticon_rows, slang_pairs, stop_word_li
 from talkwire.operators import cleaning as cl
 from talkwire.operators import profile, rows
 from talkwire.operators import text_features as tf
+from talkwire.session import work_path
 from talkwire.sources import tables as tb
 
 
@@ -48,8 +49,6 @@ def _surface(df: DataFrame, spark: SparkSession, data_dir: str, needs_lexicons:
 # ---------------------------------------------------------------- rows and profiles
 
 def load_comments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    from talkwire.session import work_path
-
     base = out_dir or work_path(spark, "load_comments")
     clean, _ = rows.load_comments(
         tb.read_comments(spark, data_dir), clean_path=f"{base}/comments_clean", quarantine_path=f"{base}/quarantine"
@@ -233,8 +232,10 @@ def raw_features_of(spark: SparkSession, data_dir: str, docs: DataFrame, passthr
     )
 
 
-def raw_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_features_of(spark, data_dir, _docs(spark, data_dir), ["id", "comment_text", *LABELS])
+def raw_text_features(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The raw-text features of the training comments, written as a table."""
+    table = raw_features_of(spark, data_dir, _docs(spark, data_dir), ["id", "comment_text", *LABELS])
+    return storage.publish(table, out_path or work_path(spark, "raw_text_features"))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -318,14 +319,19 @@ def feature_table(spark: SparkSession, data_dir: str, docs: DataFrame, passthrou
 
 def test_feature_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """The feature job on the comments to score, written as a table."""
-    from talkwire.session import work_path
-
     docs = tb.read_comments_test(spark, data_dir)
     table = feature_table(spark, data_dir, docs, ["id", "comment_text"])
     path = out_path or work_path(spark, "test_feature_table")
     return storage.publish(table, path)
 
 
+def narrowed_training_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the training feature table with every numeric column in its narrowest type, and describe what was written."""
+    table = storage.stored(feature_table(spark, data_dir, _docs(spark, data_dir), ["id", "comment_text", *LABELS]), "training-features")
+    narrowed = storage.publish(profile.narrow(table), out_path or work_path(spark, "narrowed_training_table"))
+    return profile.stored_types(narrowed, dict(table.dtypes))
+
+
 # ---------------------------------------------------------------- spelling
 
 def word_rank_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def tfidf_weights(spark, data_dir):
     return tfidf_of(train_rows(spark, data_dir), test_rows(spark, data_dir))
 
 
-def _capped_tfidf(train: DataFrame, test: DataFrame, terms_of, min_df=5, max_features=20000, n_train=None) -> DataFrame:
+def _capped_tfidf(train: DataFrame, test: DataFrame, terms_of, min_df=5, max_features=20000, n_train=None, sublinear_tf=False) -> DataFrame:
     train_occ = vz.explode_terms(train, "train", terms_of(F.col("comment_text")))
     train_counts = vz.count_terms(train_occ)
     vocab = vz.select_vocabulary(train_counts, min_df=min_df, max_features=max_features).cache()
@@ -65,7 +65,7 @@ def _capped_tfidf(train: DataFrame, test: DataFrame, terms_of, min_df=5, max_fea
     counts = train_counts.join(vocab.select("term"), "term", "left_semi").unionByName(
         vz.count_terms(test_occ.join(vocab.select("term"), "term", "left_semi"))
     )
-    return vz.tfidf(counts, n_train if n_train is not None else count_rows(train), vocabulary=vocab)
+    return vz.tfidf(counts, n_train if n_train is not None else count_rows(train), vocabulary=vocab, sublinear_tf=sublinear_tf)
 
 
 def tfidf_word_ngrams(spark, data_dir, ngram_max: int = 2, min_df: int = 5, max_features: int = 20000):
@@ -88,6 +88,33 @@ def tfidf_char_ngrams(spark, data_dir, ngram_min: int = 1, ngram_max: int = 2, m
     )
 
 
+def clean_text_tfidf_of(train: DataFrame, test: DataFrame, stop_words: list[str], min_df: int = 5, max_features: int = 20000) -> DataFrame:
+    """(run, split, id, term, weight) of cleaned texts (id, comment_text), in two runs.
+
+    ``phrases``: neighbouring pairs of tokens without accents and stop words, with tf = 1 + ln(count).
+    ``chars``: single characters and pairs of neighbours, across words too, each counted once per text.
+    """
+    stop = tx.str_array_literal(stop_words)
+    # Parts are materialised as a column, so that the pairs read it and don't split the text again.
+    words = lambda df: df.select("id", F.filter(tx.tokens(vz.without_accents("comment_text")), lambda w: ~F.array_contains(stop, w)).alias("comment_text"))
+    letters = lambda df: df.select("id", F.split(F.regexp_replace("comment_text", tx.SPACES, " "), "").alias("comment_text"))
+    n_train = count_rows(train)
+    phrases = _capped_tfidf(words(train), words(test), lambda c: vz.neighbour_pairs(c, " "), min_df, max_features, n_train, sublinear_tf=True)
+    chars = _capped_tfidf(letters(train), letters(test), lambda c: F.array_distinct(F.concat(F.filter(c, lambda x: x != ""), vz.neighbour_pairs(c))),
+                          min_df, max_features, n_train)
+    return phrases.select(F.lit("phrases").alias("run"), "*").unionByName(chars.select(F.lit("chars").alias("run"), "*"))
+
+
+def clean_text_tfidf(spark, data_dir):
+    """TF-IDF of cleaned comments, over phrases without accents and over character pairs."""
+    from talkwire.plans.feature_jobs import cleaned_docs
+
+    train, test = (
+        storage.stored(cleaned_docs(spark, data_dir, docs).select("id", F.col("comment_text_clean").alias("comment_text")), "cleaned")
+        for docs in (tb.distinct_comments(tb.read_comments(spark, data_dir)), tb.read_comments_test(spark, data_dir)))
+    return clean_text_tfidf_of(train, test, stop_word_list(tb.read_lexicon(spark, data_dir, "stop_words")))
+
+
 def _positive_clean_terms(spark: SparkSession, data_dir: str, labels) -> DataFrame:
     """(label, id, term) presence rows of cleaned text for the positives of each label."""
     from talkwire.plans.feature_jobs import cleaned_docs
