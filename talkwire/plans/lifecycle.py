@@ -5,9 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, Word2Vec
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from talkwire import storage
 from talkwire.functions import text as tx
 from talkwire.operators import text_features as tf
 from talkwire.operators import vectorize as vz
+from talkwire.operators.embeddings import mean_vectors
 from talkwire.plans import text_models as tm
 from talkwire.session import work_path
 from talkwire.sources import tables as tb
@@ -79,18 +79,10 @@ def upsert_features(spark: SparkSession, root: str, batch_docs: DataFrame, emoji
 
 # ---------------------------------------------------------------- embeddings
 
-def word_embeddings(spark: SparkSession, data_dir: str, dim: int = 100, window: int = 5, min_count: int = 5, seed: int = 42) -> DataFrame:
-    """Learn word vectors (skip-gram) and average them per comment over its learned words."""
+def word_embeddings(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Learn word vectors from the comments and average them per comment over its learned words."""
     docs = tb.distinct_comments(tb.read_comments(spark, data_dir)).where(F.col("comment_text").isNotNull())
-    words = docs.select("id", vz.word_terms(F.col("comment_text")).alias("words")).cache()
-    w2v = Word2Vec(vectorSize=dim, windowSize=window, minCount=min_count, seed=seed, inputCol="words", outputCol="_v")
-    model = w2v.fit(words)
-    vectors = model.getVectors()
-    exploded = words.select("id", F.explode("words").alias("word"))
-    joined = exploded.join(vectors, "word")
-    return joined.groupBy("id").agg(Summarizer.mean(F.col("vector")).alias("_m")).select(
-        "id", vector_to_array("_m").alias("embedding")
-    )
+    return mean_vectors(docs.select("id", vz.word_terms(F.col("comment_text")).alias("words")), **options)
 
 
 # ---------------------------------------------------------------- language tags
