@@ -5,7 +5,8 @@ larger of size n, differ in at most H = 2n(1-t)/(1+t) shingles. Hash the shingle
 than H segments, one at least is equal in both (pigeonhole). A segment that also gives its one-deletion
 neighbourhood, its sum without each member in turn, finds partners that differ there by one, so it counts
 for two segments. Each size band takes the mix of both kinds that costs least in rows and in chance
-matches. Equal segment sums make candidates, and each pair that counts is verified on whole sets.
+matches. Equal segment sums make candidates. Their profiles are compared first: the numbers of shingles in some buckets,
+which can't differ by more than the sets do. Each pair that still counts is then verified on whole sets.
 
 No group is expanded into pairs of all its members. Equal sets are one node. Each node is verified against
 the smallest of its group; a group needs more only where its members then lie in different components. Such a
@@ -32,6 +33,8 @@ BAND_GROWTH = 1.5
 COMMON_SHARE = 0.05
 # So many ids of candidate documents (8 bytes each) are sent to every task; more are joined by a shuffle.
 MOST_SENT_IDS = 1_000_000
+PROFILE_BITS = 7
+MOST_PROFILES = 256
 
 
 def store(table: DataFrame, name: str) -> DataFrame:
@@ -77,21 +80,30 @@ def _node(shingles: np.ndarray) -> np.int64:
     return mix(np.array([np.sum(mix(shingles + np.uint64(5))) + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0]
 
 
+def _profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each bucket, 255 at most."""
+    counts = np.bincount((shingles >> np.uint64(64 - PROFILE_BITS)).astype(np.int64), minlength=2**PROFILE_BITS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def set_sizes(docs: DataFrame, id_col: str, text_col: str, words_in: int) -> DataFrame:
-    """Per document: id, n_shingles, and the number of its set (null without shingles)."""
+    """Per document: id, n_shingles, the number of its set (null without shingles), and the set's profile."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = list(_sets(batch, "text", words_in))
             nodes = [int(_node(s)) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64())],
-                                             ["id", "n_shingles", "node"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes, pa.int64()), pa.array(map(_profile, sets), pa.binary())],
+                                             ["id", "n_shingles", "node", "profile"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(measure, "id long, n_shingles long, node long")
+    return rows.mapInArrow(measure, "id long, n_shingles long, node long, profile binary")
 
 
 def segment_sums(docs: DataFrame, text_col: str, words_in: int, percent: int, sets: int) -> DataFrame:
-    """Rows of segment sum and node, for each set's own band and, near its upper end, the next one."""
+    """Rows of segment sum and node, for each set's own band and, near its upper end, the next one.
+
+    A task sends the rows of a set once, however many of its texts have it.
+    """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @lru_cache(maxsize=4096)
         def cuts(band: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -100,18 +112,19 @@ def segment_sums(docs: DataFrame, text_col: str, words_in: int, percent: int, se
             salt = mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 40))
             return np.array(edges, np.uint64), salt, wide
 
+        sent = set()
         for batch in slices(batches, "text"):
             sums, nodes = [], []
             for shingles in _sets(batch, "text", words_in):
-                size, node = len(shingles), None
+                size, node = len(shingles), _node(shingles)
+                if not size or node in sent:
+                    continue
+                sent.add(node)
                 band = 0
                 while size > band_end(band):
                     band += 1
-                if not size:
-                    continue
                 spread = mix(shingles)
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread)])
-                node = _node(shingles)
                 near = 100 * size >= percent * (band_end(band) + 1)
                 for b in (band, band + 1)[: 1 + near]:
                     edges, salt, wide = cuts(b)
@@ -128,9 +141,38 @@ def segment_sums(docs: DataFrame, text_col: str, words_in: int, percent: int, se
     return docs.select(F.col(text_col).alias("text")).mapInArrow(emit, "segment long, node long")
 
 
-def _candidate_sets(docs: DataFrame, id_col: str, text_col: str, words_in: int, sizes: DataFrame, nodes: DataFrame) -> DataFrame:
+def part_by_profile(groups: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Part groups (key, node) where profiles rule links out, so that only sets that may be near each other stay together.
+
+    Two profiles differ by no more than their sets do. Groups of up to ``MOST_PROFILES`` nodes fall apart into the
+    components of what may link; larger ones stay as they are, to be split by their sets. Single nodes drop out.
+    """
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, nodes = [], []
+            for key, members in zip(batch.column("key").to_pylist(), batch.column("members")):
+                node, size = (members.values.field(name).to_numpy() for name in ("node", "n_shingles"))
+                profile = np.frombuffer(b"".join(members.values.field("profile").to_pylist()), np.uint8).reshape(len(node), -1).astype(np.int16)
+                apart = np.stack([np.abs(profile - one).sum(1) for one in profile])
+                near = (100 + percent) * apart <= (100 - percent) * (size[:, None] + size)
+                label, new = None, np.arange(len(node))
+                while label is None or (label != new).any():
+                    label, new = new, np.where(near, new, len(node)).min(1)
+                together = np.bincount(label, minlength=len(node))[label] > 1
+                keys.append(mix(np.uint64(key % 2**64) + label[together].astype(np.uint64)).view(np.int64))
+                nodes.append(node[together])
+            if keys:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(nodes))], ["key", "node"])
+
+    large = groups.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > MOST_PROFILES).select("key")
+    small = groups.join(large, "key", "left_anti").join(known.select("node", "n_shingles", "profile"), "node")
+    rows = small.groupBy("key").agg(F.collect_list(F.struct("node", "n_shingles", "profile")).alias("members"))
+    return rows.mapInArrow(part, "key long, node long").unionByName(groups.join(large, "key", "left_semi")).distinct()
+
+
+def _candidate_sets(docs: DataFrame, id_col: str, text_col: str, words_in: int, known: DataFrame, nodes: DataFrame) -> DataFrame:
     """The shingles of each candidate node, read from one document that has them."""
-    ids = store(sizes.join(nodes, "node").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct(), "candidate-ids")
+    ids = store(known.join(nodes, "node", "left_semi").select("id").distinct(), "candidate-ids")
     ids = F.broadcast(ids) if ids.count() <= MOST_SENT_IDS else ids
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +219,8 @@ def open_groups(groups: DataFrame, labels: DataFrame) -> DataFrame:
     """Members (key, node) of groups that span several components, with the group's smallest node and size."""
     known = groups.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     spans = known.groupBy("key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("members"), F.min("label").alias("low"), F.max("label").alias("high"))
-    return groups.join(spans.where("low < high").select("key", "hub", "members"), "key")
+    # The only link of a group of two is known by now.
+    return groups.join(spans.where("low < high and members > 2").select("key", "hub", "members"), "key")
 
 
 def split_groups(groups: DataFrame, compared: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -246,14 +289,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sizes = store(set_sizes(docs, id_col, text_col, words_in), "set-sizes")
     # Every node of a group needs a stored set, and sets are read by id.
     docs = docs.where(F.col(id_col).isNotNull())
+    known = store(sizes.where("id is not null and node is not null").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile")), "nodes")
     group = Window.partitionBy("segment")
     members = store(
         segment_sums(docs, text_col, words_in, percent, sizes.count())
         .withColumns({"first": F.min("node").over(group), "last": F.max("node").over(group)})
-        .where(F.col("first") != F.col("last")).select("segment", "node", "first").distinct(), "segment-members")
-    sets = _candidate_sets(docs, id_col, text_col, words_in, sizes.where("id is not null"), members.select("node").distinct())
+        .where(F.col("first") != F.col("last")).select(F.col("first").alias("key"), "node").distinct(), "segment-members")
+    groups = store(part_by_profile(members, known, percent), "groups")
+    sets = _candidate_sets(docs, id_col, text_col, words_in, known, groups.select("node").distinct())
 
-    groups = members.select(F.col("first").alias("key"), "node").distinct()
     links = labels = None
     while True:
         hubs = groups.groupBy("key").agg(F.min("node").alias("hub"))
@@ -268,7 +312,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         found, groups = split_groups(groups, compared, percent)
         links = links.unionByName(found)
 
-    known = sizes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    known = sizes.drop("profile").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     lowest = known.where("label is not null").groupBy("label").agg(F.min("id").alias("component_id"))
     return known.join(lowest, "label", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
