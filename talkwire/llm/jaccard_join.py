@@ -141,16 +141,17 @@ def segment_sums(docs: DataFrame, text_col: str, words_in: int, percent: int, se
     return docs.select(F.col(text_col).alias("text")).mapInArrow(emit, "segment long, node long")
 
 
-def part_by_profile(groups: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """Part groups (key, node) where profiles rule links out, so that only sets that may be near each other stay together.
+def part_by_profile(members: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Groups (key, node) of sets that may be near each other, from segments' members (segment, node, first).
 
-    Two profiles differ by no more than their sets do. Groups of up to ``MOST_PROFILES`` nodes fall apart into the
-    components of what may link; larger ones stay as they are, to be split by their sets. Single nodes drop out.
+    Two profiles differ by no more than their sets do. Segments with the same smallest node are one group at first,
+    and up to ``MOST_PROFILES`` nodes fall apart into the components of what may link. Of larger groups, each segment
+    is taken by itself. Segments that are still larger stay as they are, to be split by their sets.
     """
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, nodes = [], []
-            for key, members in zip(batch.column("key").to_pylist(), batch.column("members")):
+            for members in batch.column("members"):
                 node, size = (members.values.field(name).to_numpy() for name in ("node", "n_shingles"))
                 profile = np.frombuffer(b"".join(members.values.field("profile").to_pylist()), np.uint8).reshape(len(node), -1).astype(np.int16)
                 apart = np.stack([np.abs(profile - one).sum(1) for one in profile])
@@ -159,15 +160,23 @@ def part_by_profile(groups: DataFrame, known: DataFrame, percent: int) -> DataFr
                 while label is None or (label != new).any():
                     label, new = new, np.where(near, new, len(node)).min(1)
                 together = np.bincount(label, minlength=len(node))[label] > 1
-                keys.append(mix(np.uint64(key % 2**64) + label[together].astype(np.uint64)).view(np.int64))
+                keys.append(node[label[together]])
                 nodes.append(node[together])
             if keys:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(nodes))], ["key", "node"])
 
-    large = groups.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > MOST_PROFILES).select("key")
-    small = groups.join(large, "key", "left_anti").join(known.select("node", "n_shingles", "profile"), "node")
-    rows = small.groupBy("key").agg(F.collect_list(F.struct("node", "n_shingles", "profile")).alias("members"))
-    return rows.mapInArrow(part, "key long, node long").unionByName(groups.join(large, "key", "left_semi")).distinct()
+    def parted(groups: DataFrame, large: DataFrame) -> DataFrame:
+        small = groups.join(large, "key", "left_anti").join(known.select("node", "n_shingles", "profile"), "node")
+        # Sorted, so that a component's first node is its smallest and names it.
+        return small.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("node", "n_shingles", "profile"))).alias("members")).mapInArrow(part, "key long, node long")
+
+    too_large = lambda groups: groups.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MOST_PROFILES).select("key")
+    merged = members.select(F.col("first").alias("key"), "node").distinct()
+    large = store(too_large(merged), "large-groups")
+    alone = members.join(large, members["first"] == large["key"], "left_semi").select(F.col("segment").alias("key"), "node", "first")
+    larger = store(too_large(alone), "large-segments")
+    rest = alone.join(larger, "key", "left_semi").select(F.col("first").alias("key"), "node")
+    return parted(merged, large).unionByName(parted(alone.drop("first"), larger)).unionByName(rest).distinct()
 
 
 def _candidate_sets(docs: DataFrame, id_col: str, text_col: str, words_in: int, known: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -294,7 +303,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members = store(
         segment_sums(docs, text_col, words_in, percent, sizes.count())
         .withColumns({"first": F.min("node").over(group), "last": F.max("node").over(group)})
-        .where(F.col("first") != F.col("last")).select(F.col("first").alias("key"), "node").distinct(), "segment-members")
+        .where(F.col("first") != F.col("last")).select("segment", "node", "first").distinct(), "segment-members")
     groups = store(part_by_profile(members, known, percent), "groups")
     sets = _candidate_sets(docs, id_col, text_col, words_in, known, groups.select("node").distinct())
 
