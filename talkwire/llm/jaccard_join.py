@@ -50,18 +50,33 @@ def band_end(band: int) -> int:
 
 
 @lru_cache(maxsize=4096)
-def allocation(band: int, percent: int, sets: int) -> tuple[int, int]:
-    """Segments of a band, and how many of them also give one-deletion neighbourhoods."""
+def allocation(band: int, percent: int, sets: int) -> tuple[int, int, int]:
+    """Segments of a band, how many of them also give one-deletion neighbourhoods, and by how much two sets may differ."""
     size = band_end(band)
     most = 2 * size * (100 - percent) // (100 + percent)
+    # Sets of this size and more may differ from a partner by ``most``.
+    least = max(1, min(size, most * percent // max(1, 100 - percent)))
 
-    def cost(wide: int) -> float:
+    def enough(wide: int) -> int:
+        """So many segments that few sets need their empty ones (see ``segment_sums``)."""
         segments = most + 1 - wide
+        while segments < size:
+            empty = (1 - 1 / segments) ** least
+            single = least / segments * (1 - 1 / segments) ** (least - 1)
+            lost = (segments + wide) * empty + wide * single
+            if segments + wide - lost - 2 * lost**0.5 > most:
+                break
+            segments += 1 + segments // 64
+        return segments
+
+    def cost(wide: int) -> float:
+        segments = enough(wide)
         members = size / segments
         return segments + wide * members + sets * segments * COMMON_SHARE**members
 
-    wide = min(range((most + 1) // 2 + 1), key=cost)
-    return most + 1 - wide, wide
+    highest = (most + 1) // 2
+    wide = min(sorted({highest * i // 32 for i in range(33)}), key=cost)
+    return enough(wide), wide, most
 
 
 def _sets(batch: pa.RecordBatch, text: str, words_in: int) -> Iterator[np.ndarray]:
@@ -102,15 +117,18 @@ def set_sizes(docs: DataFrame, id_col: str, text_col: str, words_in: int) -> Dat
 def segment_sums(docs: DataFrame, text_col: str, words_in: int, percent: int, sets: int) -> DataFrame:
     """Rows of segment sum and node, for each set's own band and, near its upper end, the next one.
 
-    A task sends the rows of a set once, however many of its texts have it.
+    A task sends the rows of a set once, however many of its texts have it. Segments without members are equal in
+    many unrelated sets. A set leaves them out if the others suffice: to make all of those differ takes one shingle for
+    each, two where the neighbourhood keeps a member, and that is more than any partner differs by. If neither
+    of two sets can do so, both send all segments.
     """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @lru_cache(maxsize=4096)
-        def cuts(band: int) -> tuple[np.ndarray, np.ndarray, int]:
-            segments, wide = allocation(band, percent, sets)
+        def cuts(band: int) -> tuple[np.ndarray, np.ndarray, int, int]:
+            segments, wide, most = allocation(band, percent, sets)
             edges = [(i << 64) // segments for i in range(1, segments)]
             salt = mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 40))
-            return np.array(edges, np.uint64), salt, wide
+            return np.array(edges, np.uint64), salt, wide, most
 
         sent = set()
         for batch in slices(batches, "text"):
@@ -127,12 +145,16 @@ def segment_sums(docs: DataFrame, text_col: str, words_in: int, percent: int, se
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread)])
                 near = 100 * size >= percent * (band_end(band) + 1)
                 for b in (band, band + 1)[: 1 + near]:
-                    edges, salt, wide = cuts(b)
+                    edges, salt, wide, most = cuts(b)
                     at = np.concatenate([[0], np.searchsorted(shingles, edges), [size]])
+                    members = np.diff(at)
                     own = total[at[1:]] - total[at[:-1]] + salt
                     if wide:
-                        of = np.repeat(np.arange(wide), np.diff(at[: wide + 1]))
+                        of = np.repeat(np.arange(wide), members[:wide])
                         own = np.concatenate([own, own[of] - spread[: at[wide]]])
+                        salt = np.concatenate([salt, salt[of]])
+                    if (members > 0).sum() + (members[:wide] > 1).sum() > min(most, size * (100 - percent) // percent):
+                        own = own[own != salt]
                     sums.append(mix(own))
                     nodes.append(np.full(len(own), node))
             if sums:
