@@ -115,7 +115,7 @@ def set_sizes(docs: DataFrame, id_col: str, text_col: str, words_in: int) -> Dat
 
 
 def segment_sums(docs: DataFrame, text_col: str, words_in: int, percent: int, sets: int) -> DataFrame:
-    """Rows of segment sum and node, for each set's own band and, near its upper end, the next one.
+    """Rows of segment sum and node, for each set's own band and all later ones that hold partners.
 
     A task sends the rows of a set once, however many of its texts have it. Segments without members are equal in
     many unrelated sets. A set leaves them out if the others suffice: to make all of those differ takes one shingle for
@@ -143,8 +143,10 @@ def segment_sums(docs: DataFrame, text_col: str, words_in: int, percent: int, se
                     band += 1
                 spread = mix(shingles)
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread)])
-                near = 100 * size >= percent * (band_end(band) + 1)
-                for b in (band, band + 1)[: 1 + near]:
+                last = band
+                while 100 * size >= percent * (band_end(last) + 1):
+                    last += 1
+                for b in range(band, last + 1):
                     edges, salt, wide, most = cuts(b)
                     at = np.concatenate([[0], np.searchsorted(shingles, edges), [size]])
                     members = np.diff(at)
