@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +32,13 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("decoded").eqNullSafe(F.replace("text", F.lit(sentencepiece.SPACE), F.lit(" "))).alias("round_trip"))
 
 
-def documents_without_personal_data(spark: SparkSession, data_dir: str, secret: bytes = b"change this secret") -> DataFrame:
-    """Every document with invented stand-ins for personal data and secrets, and where they stand."""
+def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with invented stand-ins for personal data and secrets, and where they stand.
+
+    The setting ``spark.talkwire.secret`` keys the stand-ins. Without it each run draws a key of its own, and so
+    gives other stand-ins.
+    """
+    secret = hashlib.sha256(spark.conf.get("spark.talkwire.secret", secrets.token_hex(32)).encode()).digest()
     return pii.replace_entities(read(spark, data_dir, "documents").select("doc_id", "text"), secret)
 
 

@@ -29,7 +29,8 @@ from talkwire.session import work_path
 MOST_DRAWS = 60
 # So many entities drawn again go to every task as a table; more are joined to the texts that hold them.
 MOST_SHARED = 200_000
-# An invented name gets one more syllable each time that it was drawn so often, so the supply grows with the names.
+# An invented name gets one more syllable, and an address one more letter, each time that it was drawn so often,
+# so the supply grows with the entities.
 DRAWS_A_SYLLABLE = 3
 HEX = "0123456789abcdef"
 
@@ -126,7 +127,7 @@ def stand_in(kind: str, key: str, secret: bytes, draw: int = 0) -> str:
     if kind == "secret" and set(key) <= set(HEX):
         return "".join(HEX[pick(16)] for _ in key)
     ends = key.rfind(".") if kind == "email" else len(key)
-    out = []
+    out = [string.ascii_lowercase[pick(26)] for _ in range(draw // DRAWS_A_SYLLABLE if kind == "email" else 0)]
     for i, c in enumerate(key):
         if i >= ends or not c.isalnum():
             out.append(c)
@@ -148,7 +149,8 @@ def written_like(kind: str, text: str, new: str) -> str:
     if "-" in kind:
         return new.upper() if text.isupper() and len(text) > 1 else new.capitalize()
     if kind == "email":
-        return new.upper() if text.isupper() else "".join(n.upper() if t.isupper() else n for t, n in zip(text, new))
+        more = len(new) - len(text)
+        return new.upper() if text.isupper() else new[:more] + "".join(n.upper() if t.isupper() else n for t, n in zip(text, new[more:]))
     return new
 
 
@@ -226,9 +228,9 @@ def replace_entities(docs: DataFrame, secret: bytes, text_col: str = "text") ->
     else:
         own = (
             entities(docs, text_col).distinct().join(again, ["kind", "key"])
-            .groupBy("text_hash").agg(F.collect_list(F.struct("kind", "key", "new")).alias("_again"))
+            .groupBy(F.col("text_hash").alias("_text_hash")).agg(F.collect_list(F.struct("kind", "key", "new")).alias("_again"))
         )
-        found = found.withColumn("text_hash", F.xxhash64(text_col)).join(own, "text_hash", "left").select(*columns, "_again")
+        found = found.withColumn("_text_hash", F.xxhash64(text_col)).join(own, "_text_hash", "left").select(*columns, "_again")
     shared = spark.sparkContext.broadcast(table)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

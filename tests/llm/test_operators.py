@@ -2,6 +2,8 @@
 import math
 import os
 import random
+import re
+import string
 from collections import Counter
 
 import pytest
@@ -57,7 +59,7 @@ def test_benchmark_words_are_marked_and_cut(spark, docs, empty):
     assert decontaminate.drop_contaminated(empty, items).count() == 0
 
 
-@pytest.mark.parametrize("words_in, percent", [(3, 90), (2, 80)])
+@pytest.mark.parametrize("words_in, percent", [(3, 90), (2, 80), (2, 30)])
 def test_components_equal_brute_force(docs, words_in, percent):
     sets = {}
     for i, text in enumerate(TEXTS):
@@ -227,3 +229,21 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
     before = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
     assert before.count() / 2 < out.count() < before.count()
     assert out.where("piece_ids is null and text is not null").count() == 0
+
+
+@pytest.mark.parametrize("most_shared", [pii.MOST_SHARED, 0])
+def test_all_short_addresses_get_stand_ins_of_their_own(spark, monkeypatch, most_shared):
+    """Every invented address of the shape a@b.com is taken, so stand-ins have to be longer."""
+    monkeypatch.setattr(pii, "MOST_SHARED", most_shared)
+    real = [f"{a}@{b}.com" for a in string.ascii_lowercase for b in string.ascii_lowercase]
+    rows = spark.createDataFrame([(i, f"Write to {x} now", i) for i, x in enumerate(real)], "doc_id long, text string, text_hash long")
+    got = pii.replace_entities(rows, b"key").collect()
+    new = {r.text.split()[2] for r in got}
+    assert len(new) == len(real) and not new & set(real) and all(re.fullmatch(r"[a-z]+@[a-z]\.com", x) for x in new)
+    assert all(r.text_hash == r.doc_id for r in got)
+
+
+def test_distant_sizes_link_at_low_thresholds(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b c d e"), (3, "a x y z")], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(docs, words_in=1, percent=60).collect()}
+    assert got == {1: 1, 2: 1, 3: 3}
