@@ -10,7 +10,7 @@ place at the same offset, wherever they start.
 3. Where only the first names are equal, the remaining places are sorted by whole strings, and neighbours
    are compared once more.
 
-Only equality counts, so names are 64-bit hashes. Each distinct text is taken once. Spark sorts the places,
+Only equality counts, so names are hashes: strings are copies if two of 64 bits agree. Each distinct text is taken once. Spark sorts the places,
 so a passage that sits in a third of all texts spreads over several tasks.
 """
 
@@ -75,10 +75,14 @@ def sampled_places(data: np.ndarray, places: np.ndarray, length: int) -> tuple[n
     cover = difference_cover(2 * length // 3)
     reach = length - len(cover) + 1
     sizes = np.diff(places)
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    at = np.arange(len(data)) - places[text]
-    chosen = np.flatnonzero(cover[at % len(cover)] & (at + reach <= sizes[text]) & (sizes[text] >= length))
-    text, at = text[chosen], at[chosen]
+    members, periods = np.flatnonzero(cover), np.where(sizes >= length, -(-sizes // len(cover)), 0)
+    text = np.repeat(np.arange(len(sizes)), periods)
+    period = np.arange(len(text)) - np.repeat(np.cumsum(periods) - periods, periods)
+    at = (period[:, None] * len(cover) + members).ravel()
+    text = np.repeat(text, len(members))
+    inside = at + reach <= sizes[text]
+    text, at = text[inside], at[inside]
+    chosen = places[text] + at
     first, last = np.maximum(at - len(cover) + 1, 0), np.minimum(at, sizes[text] - length)
     sums = prefix_sums(data)
     whole = hashes(sums, places[text] + first, places[text] + last + length)
@@ -154,8 +158,11 @@ def repeated_places(texts: DataFrame, length: int) -> DataFrame:
                     np.add.at(depth, begin + start + size, -1)
                 at = np.flatnonzero(np.cumsum(depth) > 0)
                 text = np.searchsorted(places, at, "right") - 1
-                name = hashes(prefix_sums(data), at, at + length).view(np.int64)
-                yield rows(batch, share, name, np.zeros_like(at), text, at - places[text], np.ones_like(at))
+                sums, middle = prefix_sums(data), at + length // 2
+                name = hashes(sums, at, at + length).view(np.int64)
+                # The halves tell strings apart that share a name by chance.
+                halves = mix(hashes(sums, at, middle) + np.uint64(1)) + hashes(sums, middle, at + length)
+                yield rows(batch, share, name, halves.view(np.int64), text, at - places[text], np.ones_like(at))
 
         return compare_neighbours(texts.join(runs, "text_id").select("text_id", "text", "runs").mapInArrow(spell, PLACES), "remaining-places")
 
@@ -174,20 +181,22 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200) -
     of these names are replaced. Null texts count as empty. Repeated rows lose all their strings. ``length``
     is at least 11.
     """
-    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "_text", "_runs", "_copies").withColumn("_text", F.xxhash64(text_col))
-    long_ones = docs.where(F.octet_length(text_col) >= length).select(F.col("_text").alias("text_id"), F.col(text_col).alias("text"))
-    texts = store(long_ones.groupBy("text_id").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies")), "distinct-texts")
-    runs = repeated_places(texts, length).groupBy("text_id").agg(F.collect_set(F.struct("start", "size")).alias("_runs"))
-    found = texts.select("text_id", F.col("copies").alias("_copies")).join(runs, "text_id", "left").where("_copies > 1 or _runs is not null")
-
-    columns = [c for c in docs.columns if c != "_text"]
-    schema = T.StructType([*docs.select(columns).schema.fields, T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),
-                           T.StructField("n_spans", T.LongType()), T.StructField("kept", T.BinaryType())])
+    new_columns = [("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType()), ("kept", T.BinaryType())]
+    docs = docs.drop(*(name for name, _ in new_columns))
+    schema = T.StructType([*docs.schema.fields, *(T.StructField(*c) for c in new_columns)])
+    # Numbered names can't clash with those used here.
+    columns = [f"c{i}" for i in range(len(docs.columns))]
+    text = columns[docs.columns.index(text_col)]
+    docs = docs.toDF(*columns).withColumns({"hash": F.xxhash64(text), "other_hash": F.xxhash64(F.lit(length), text)})
+    long_ones = docs.where(F.octet_length(text) >= length).groupBy("hash", "other_hash").agg(F.first(text).alias("text"), F.count(F.lit(1)).alias("copies"))
+    texts = store(long_ones.withColumn("text_id", F.monotonically_increasing_id()), "distinct-texts")
+    runs = repeated_places(texts, length).groupBy("text_id").agg(F.collect_set(F.struct("start", "size")).alias("runs"))
+    found = texts.drop("text").join(runs, "text_id", "left").where("copies > 1 or runs is not null")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col):
-            data, places = text_bytes(batch.column(text_col))
-            runs, copies, out = batch.column("_runs"), batch.column("_copies").to_pylist(), []
+        for batch in slices(batches, text):
+            data, places = text_bytes(batch.column(text))
+            runs, copies, out = batch.column("runs"), batch.column("copies").to_pylist(), []
             for i, (a, b) in enumerate(zip(places[:-1], places[1:])):
                 depth = np.zeros(b - a + 1, np.int64)
                 if (copies[i] or 0) > 1:
@@ -201,4 +210,4 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200) -
             new = [pa.array(c, kind) for c, kind in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), *new], schema.names)
 
-    return docs.join(found, docs["_text"] == found["text_id"], "left").select(*(docs[c] for c in columns), "_runs", "_copies").mapInArrow(cut, schema)
+    return docs.join(found, ["hash", "other_hash"], "left").select(*columns, "runs", "copies").mapInArrow(cut, schema)

@@ -247,3 +247,12 @@ def test_distant_sizes_link_at_low_thresholds(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, "a b c d e"), (3, "a x y z")], "doc_id long, text string")
     got = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(docs, words_in=1, percent=60).collect()}
     assert got == {1: 1, 2: 1, 3: 3}
+
+
+def test_repeats_leave_other_columns_alone(spark):
+    passage = "".join(chr(97 + i * i % 26) for i in range(40))
+    rows = [(1, f"0123{passage}", "a", 5), (2, f"{passage}456", "b", 6), (3, None, None, None)]
+    docs = spark.createDataFrame(rows, "hash long, text string, _text string, copies long")
+    got = {r["hash"]: r for r in repeat_dedup.remove_repeats(docs, length=20).collect()}
+    assert [(got[i]._text, got[i].copies) for i in (1, 2, 3)] == [("a", 5), ("b", 6), (None, None)]
+    assert [bytes(got[i].kept) for i in (1, 2, 3)] == [b"0123", b"456", b""]
