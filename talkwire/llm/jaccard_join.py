@@ -9,8 +9,9 @@ matches. Equal segment sums make candidates. Their profiles are compared first:
 which can't differ by more than the sets do. Each pair that still counts is then verified on whole sets.
 
 No group is expanded into pairs of all its members. Equal sets are one node. Each node is verified against
-the smallest of its group; a group needs more only where its members then lie in different components. Such a
-group is split by what sets its members apart from the shingles that most of them have (``split_groups``).
+the smallest of its group; a group needs more only where some members don't link to that one. A small group of
+this kind is then compared within one task. A large one is split, if its members lie in different components, by what
+sets them apart from the shingles that most of them have (``split_groups``).
 All tables between steps are stored in the shared checkpoint folder.
 """
 
@@ -35,6 +36,9 @@ COMMON_SHARE = 0.05
 MOST_SENT_IDS = 1_000_000
 PROFILE_BITS = 7
 MOST_PROFILES = 256
+# Groups of so many sets and differing shingles (8 bytes each) are compared within one task; larger ones are split first.
+MOST_TOGETHER = 256
+MOST_DIFFERENCES = 2_000_000
 
 
 def store(table: DataFrame, name: str) -> DataFrame:
@@ -165,6 +169,14 @@ def segment_sums(docs: DataFrame, text_col: str, words_in: int, percent: int, se
     return docs.select(F.col(text_col).alias("text")).mapInArrow(emit, "segment long, node long")
 
 
+def _first_linked(near: np.ndarray) -> np.ndarray:
+    """For a matrix of links, the first member that each one reaches."""
+    label, new = None, np.arange(len(near))
+    while label is None or (label != new).any():
+        label, new = new, np.where(near, new, len(near)).min(1)
+    return label
+
+
 def part_by_profile(members: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """Groups (key, node) of sets that may be near each other, from segments' members (segment, node, first).
 
@@ -180,9 +192,7 @@ def part_by_profile(members: DataFrame, known: DataFrame, percent: int) -> DataF
                 profile = np.frombuffer(b"".join(members.values.field("profile").to_pylist()), np.uint8).reshape(len(node), -1).astype(np.int16)
                 apart = np.stack([np.abs(profile - one).sum(1) for one in profile])
                 near = (100 + percent) * apart <= (100 - percent) * (size[:, None] + size)
-                label, new = None, np.arange(len(node))
-                while label is None or (label != new).any():
-                    label, new = new, np.where(near, new, len(node)).min(1)
+                label = _first_linked(near)
                 together = np.bincount(label, minlength=len(node))[label] > 1
                 keys.append(node[label[together]])
                 nodes.append(node[together])
@@ -248,67 +258,116 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def open_groups(groups: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members (key, node) of groups that span several components, with the group's smallest node and size."""
-    known = groups.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    spans = known.groupBy("key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("members"), F.min("label").alias("low"), F.max("label").alias("high"))
-    # The only link of a group of two is known by now.
-    return groups.join(spans.where("low < high and members > 2").select("key", "hub", "members"), "key")
-
+def merge_equal(groups: DataFrame) -> DataFrame:
+    """Give groups (key, node) of the same members one key."""
+    same = groups.groupBy("key").agg(F.bit_xor(F.xxhash64("node")).alias("same"))
+    return groups.join(same, "key").select(F.col("same").alias("key"), "node").distinct()
 
-def split_groups(groups: DataFrame, compared: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Split open groups into smaller ones that still hold every link together, but for links given at once.
 
-    Let D(x) be what sets x apart from its group's center, the shingles that most members have. By the
-    threshold, x and y link if |D(x)| + |D(y)| - 2 |D(x) & D(y)| is small enough for their sizes. With
-    excess(x) = (100 + percent) |D(x)| - (100 - percent) |x| that reads
-    excess(x) + excess(y) <= 2 (100 + percent) |D(x) & D(y)|.
+def center_differences(groups: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """What sets members of groups (key, hub, node) apart from the center, the shingles that most members have.
 
-    If the left side is 0 or less, x and y both link to the member of the lowest excess: the first table
-    returned, links (a, b). All others share members of D, and so at least one among the rarest of each; how
-    many of the rarest follows from both excesses, which are dealt into classes for that. A shingle and a pair
-    of classes make a new group: the second table, (key, node). No member of any D is in more than half of a
-    group, so groups at least halve.
+    Groups whose members all link to the hub are left out: nothing is open there. ``excess`` is
+    (100 + percent) |apart| - (100 - percent) |set|. By the threshold, two members x and y link if
+    excess(x) + excess(y) <= 2 (100 + percent) |apart(x) & apart(y)|.
     """
     scale, slack = 100 + percent, 100 - percent
+    known = groups.join(compared, ["hub", "node"])
+    unsettled = known.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("near").alias("settled")).where("not settled and members > 2")
     parts = store(
-        groups.join(compared, ["hub", "node"])
-        .select("key", "node", "members", "size", F.greatest(F.lit(1), slack * F.col("hub_size")).alias("width"), "apart"), "group-differences")
-    counts = store(parts.select("key", "members", F.explode("apart").alias("shingle")).groupBy("key", "members", "shingle")
-                   .agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "difference-counts")
-    usual = counts.where("2 * n > members").groupBy("key").agg(F.collect_list("shingle").alias("usual"))
-    centered = store(
+        known.join(unsettled, "key").select("key", "node", "members", "size", F.greatest(F.lit(1), slack * F.col("hub_size")).alias("width"), "apart"), "group-differences")
+    usual = (parts.select("key", "members", F.explode("apart").alias("shingle")).groupBy("key", "members", "shingle").agg(F.count(F.lit(1)).alias("n"))
+             .where("2 * n > members").groupBy("key").agg(F.collect_list("shingle").alias("usual")))
+    return store(
         parts.join(usual, "key", "left")
         .withColumn("apart", F.when(F.col("usual").isNull(), F.col("apart")).otherwise(_apart(F.col("apart"), F.col("usual"))))
         .withColumn("excess", scale * F.size("apart") - slack * F.col("size")).drop("usual", "members"), "centered-differences")
 
+
+def small_groups(centered: DataFrame) -> DataFrame:
+    """Keys of groups that one task can compare."""
+    return centered.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.sum(F.size("apart")).alias("shingles")).where(
+        (F.col("members") <= MOST_TOGETHER) & (F.col("shingles") <= MOST_DIFFERENCES)).select("key")
+
+
+def links_within(groups: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join what belongs together in small groups: each member with the first one it reaches."""
+    def link(group: pa.Table) -> pa.Table:
+        node, size = (group.column(name).to_numpy() for name in ("node", "size"))
+        apart = group.column("apart").combine_chunks()
+        count = apart.value_lengths().to_numpy(zero_copy_only=False)
+        owner = np.repeat(np.arange(len(node)), count)
+        _, shingle, holders = np.unique(apart.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # Only shingles with several holders are shared.
+        several = holders > 1
+        owner, shingle = owner[several[shingle]], (np.cumsum(several) - 1)[shingle[several[shingle]]]
+        order = np.argsort(shingle)
+        owner, shingle = owner[order], shingle[order]
+        shared = np.zeros((len(node), len(node)))
+        for first in range(0, int(several.sum()), 4096):
+            part = slice(*np.searchsorted(shingle, [first, first + 4096]))
+            has = np.zeros((len(node), 4096), np.float32)
+            has[owner[part], shingle[part] - first] = 1
+            shared += has @ has.T
+        near = (100 + percent) * (count[:, None] + count - 2 * shared) <= (100 - percent) * (size[:, None] + size)
+        np.fill_diagonal(near, True)
+        label = _first_linked(near)
+        linked = label != np.arange(len(node))
+        return pa.table({"a": node[label[linked]], "b": node[linked]})
+
+    return groups.select("key", "node", "size", "apart").groupBy("key").applyInArrow(link, "a long, b long").distinct()
+
+
+def center_links(centered: DataFrame) -> DataFrame:
+    """Links (a, b) of each group's members to the one nearest to its center, where the excess alone proves them."""
     lowest = centered.groupBy("key").agg(F.min(F.struct("excess", "node")).alias("lowest"))
-    links = centered.join(lowest, "key").where("excess + lowest.excess <= 0 and node != lowest.node").select(
+    return centered.join(lowest, "key").where("excess + lowest.excess <= 0 and node != lowest.node").select(
         F.least("node", "lowest.node").alias("a"), F.greatest("node", "lowest.node").alias("b")).distinct()
 
-    rare = counts.select("key", "shingle", F.least("n", F.col("members") - F.col("n")).alias("n")).where("n > 1")
+
+def open_groups(centered: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of groups that span several components, each with its component's label."""
+    known = centered.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    spans = known.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return known.join(spans.select("key"), "key", "left_semi")
+
+
+def split_groups(members: DataFrame, percent: int) -> DataFrame:
+    """Split open groups into smaller ones (key, node) that still hold every link between components together.
+
+    Links that ``center_links`` can't prove need shared members of ``apart``, and so at least one among the
+    rarest of each; how many of the rarest follows from both excesses, which are dealt into classes for that.
+    A shingle and a pair of classes make a new group. Shingles within one component only can't be shared by
+    a link that is still sought: they count as the rarest and make no group. No shingle is in ``apart`` of more
+    than half of a group, so groups at least halve.
+    """
+    scale, slack = 100 + percent, 100 - percent
+    rare = (members.select("key", "label", "excess", "width", F.explode("apart").alias("shingle")).groupBy("key", "shingle")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"),
+                 F.collect_set(F.floor(F.col("excess") / F.col("width"))).alias("classes")).where("low < high").select("key", "shingle", "n", "classes"))
     reach = F.ceil(F.lit(200 * slack) * F.col("size") / percent)
     lowest_class, highest_class = (F.floor((F.col("excess") + way * reach) / F.col("width")) for way in (-1, 1))
 
     def rarest(other: Column) -> Column:
-        """How many of the rarest of D can hold the first shingle shared with a partner of a class."""
+        """How many of the rarest of ``apart`` can hold the first shingle shared with a partner of a class."""
         return F.col("all") - F.greatest(F.lit(1), F.ceil((F.col("excess") + other * F.col("width")) / (2 * scale))) + 1
 
-    # Shingles that no other member has come first; those shared start after them.
+    # Shingles of one component come first; those of several start after them.
     ranked = (
-        centered.select("key", "node", "size", "width", "excess", F.size("apart").alias("all"), F.explode("apart").alias("shingle"))
-        .join(rare, ["key", "shingle"]).groupBy("key", "node", "size", "width", "excess", "all")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+        members.select("key", "node", "label", "size", "width", "excess", F.size("apart").alias("all"), F.explode("apart").alias("shingle"))
+        .join(rare, ["key", "shingle"]).groupBy("key", "node", "label", "size", "width", "excess", "all")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle", "classes"))).alias("shared"))
         .withColumn("alone", F.col("all") - F.size("shared"))
         .withColumn("shared", F.slice("shared", F.lit(1), F.greatest(F.lit(0), rarest(lowest_class) - F.col("alone")).cast("int")))
-        .select("key", "node", "size", "width", "excess", "all", "alone", F.posexplode("shared").alias("place", "one"))
+        .select("key", "node", "label", "size", "width", "excess", "all", "alone", F.posexplode("shared").alias("place", "one"))
     )
-    dealt = ranked.select("key", "node", "one.shingle", F.floor(F.col("excess") / F.col("width")).alias("own"),
-                          F.explode(F.filter(F.sequence(lowest_class, highest_class), lambda other: F.col("alone") + F.col("place") < rarest(other))).alias("other"))
-    dealt = store(dealt.select(F.xxhash64("key", "shingle", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "node", "own", "other"), "split-groups")
-    both = dealt.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.min("node").alias("first"), F.max("node").alias("last"),
+    dealt = ranked.select("key", "node", "label", "one.shingle", F.floor(F.col("excess") / F.col("width")).alias("own"),
+                          F.explode(F.filter("one.classes", lambda other: other.between(lowest_class, highest_class) & (F.col("alone") + F.col("place") < rarest(other)))).alias("other"))
+    dealt = store(dealt.select(F.xxhash64("key", "shingle", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "node", "label", "own", "other"), "split-groups")
+    both = dealt.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.min("label").alias("first"), F.max("label").alias("last"),
                                     F.max(F.greatest("own", "other")).alias("top"), F.min(F.least("own", "other")).alias("bottom"))
-    return links, dealt.join(both.where("first < last and low = bottom and high = top").select("key"), "key", "left_semi").select("key", "node")
+    spanning = dealt.join(both.where("first < last and low = bottom and high = top").select("key"), "key", "left_semi")
+    return store(merge_equal(spanning.select("key", "node")), "groups")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_in: int = 5, percent: int = 80) -> DataFrame:
@@ -328,22 +387,25 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         segment_sums(docs, text_col, words_in, percent, sizes.count())
         .withColumns({"first": F.min("node").over(group), "last": F.max("node").over(group)})
         .where(F.col("first") != F.col("last")).select("segment", "node", "first").distinct(), "segment-members")
-    groups = store(part_by_profile(members, known, percent), "groups")
+    groups = store(merge_equal(part_by_profile(members, known, percent)), "groups")
     sets = _candidate_sets(docs, id_col, text_col, words_in, known, groups.select("node").distinct())
 
     links = labels = None
-    while True:
+    while labels is None or not groups.isEmpty():
         hubs = groups.groupBy("key").agg(F.min("node").alias("hub"))
-        compared = store(compare(groups.join(hubs, "key").select("hub", "node").distinct(), sets), "compared")
+        groups = groups.join(hubs, "key")
         near = (100 + percent) * F.size("apart") <= (100 - percent) * (F.col("size") + F.col("hub_size"))
-        found = compared.where(near & (F.col("hub") < F.col("node"))).select(F.col("hub").alias("a"), F.col("node").alias("b"))
+        compared = store(compare(groups.select("hub", "node").distinct(), sets).withColumn("near", near), "compared")
+        found = compared.where("near and hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+        centered = center_differences(groups, compared, percent)
+        small = store(small_groups(centered), "small-groups")
+        large = centered.join(small, "key", "left_anti")
+        found = found.unionByName(links_within(centered.join(small, "key", "left_semi"), percent)).unionByName(center_links(large))
         links = store(links.unionByName(found) if links else found, "links")
         labels = components(links)
-        groups = store(open_groups(groups, labels), "open-groups")
-        if groups.isEmpty():
-            break
-        found, groups = split_groups(groups, compared, percent)
-        links = links.unionByName(found)
+        groups = store(open_groups(large, labels), "open-groups")
+        if not groups.isEmpty():
+            groups = split_groups(groups, percent)
 
     known = sizes.drop("profile").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     lowest = known.where("label is not null").groupBy("label").agg(F.min("id").alias("component_id"))

@@ -72,9 +72,11 @@ def test_components_equal_brute_force(docs, words_in, percent):
     assert got == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+@pytest.mark.parametrize("together", [256, 8])
 @pytest.mark.parametrize("words_in, percent", [(3, 90), (3, 70)])
-def test_groups_of_near_copies_equal_brute_force(spark, words_in, percent):
-    """Edited copies of two similar texts, most of which don't link with each other."""
+def test_groups_of_near_copies_equal_brute_force(spark, monkeypatch, words_in, percent, together):
+    """Edited copies of two similar texts, most of which don't link with each other, compared at once or split first."""
+    monkeypatch.setattr(jaccard_join, "MOST_TOGETHER", together)
     rng = random.Random(3)
     first = [f"w{i}" for i in range(60)]
     second = [f"s{i}" if i % 11 == 5 else w for i, w in enumerate(first)]
