@@ -1,15 +1,19 @@
 """Token and string cleaning: slang, stop words, digits, verb forms, punctuation and tags.
 
-The cleaning stage works on exploded tokens so that large word lists (verb forms,
-part-of-speech tags) are hash lookups in a broadcast join rather than scans of a
-literal array. Documents arrive hash-partitioned by id, so regrouping the tokens by
-id re-uses that partitioning and adds no exchange.
+Each document is cleaned within its row. Large word lists (verb forms, part-of-speech
+tags) are sent to all tasks and looked up by hash, a batch of tokens at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from talkwire.functions import text as tx
 from talkwire.functions.lexicons import slang_pairs, stop_word_list
@@ -87,22 +91,28 @@ def verb_lemmas(verb_forms: DataFrame) -> DataFrame:
     )
 
 
-def _regroup_tokens(exploded: DataFrame, token_col: str, keep: Column | None = None) -> DataFrame:
-    """Collect (pos, token) back into an ordered token list per id."""
-    item = F.struct(F.col("pos"), F.col(token_col).alias("tok"))
-    if keep is not None:
-        item = F.when(keep, item)
-    return exploded.groupBy("id").agg(F.array_sort(F.collect_list(item)).alias("_items")).select(
-        "id", F.transform("_items", lambda s: s["tok"]).alias("tokens")
-    )
+def token_lookup(pairs: DataFrame, default: str | None = None) -> Callable[[Column], Column]:
+    """Replaces each token of an array by its value in a lexicon of two columns, which is sent to all tasks.
+
+    Tokens that the lexicon lacks become ``default``, or stay if there is none.
+    """
+    known, values = (column.combine_chunks() for column in pairs.toArrow().columns)
+    shared = pairs.sparkSession.sparkContext.broadcast((known, values))
+
+    @F.arrow_udf(T.ArrayType(T.StringType()))
+    def replace(tokens: pa.Array) -> pa.Array:
+        known, values = shared.value
+        flat = tokens.flatten()
+        found = values.take(pc.index_in(flat, value_set=known))
+        ends = np.cumsum(tokens.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pc.coalesce(found, flat if default is None else pa.scalar(default)), mask=tokens.is_null())
+
+    return replace
 
 
 def lemmatize_tokens(docs: DataFrame, verb_forms: DataFrame, tokens_col: str = "tokens") -> DataFrame:
-    """(id, tokens) with each exact verb form replaced by its lemma."""
-    lemmas = verb_lemmas(verb_forms)
-    toks = docs.select("id", F.posexplode(tokens_col).alias("pos", "tok"))
-    joined = toks.join(F.broadcast(lemmas), toks["tok"] == lemmas["form"], "left")
-    return _regroup_tokens(joined.select("id", "pos", F.coalesce("lemma", "tok").alias("tok")), "tok")
+    """(id, tokens) with each exact verb form replaced by its lemma; documents without tokens have no row."""
+    return docs.where(F.size(tokens_col) > 0).select("id", token_lookup(verb_lemmas(verb_forms))(F.col(tokens_col)).alias("tokens"))
 
 
 def clean_tokens_to_text(tokens_text: Column) -> Column:
@@ -116,8 +126,9 @@ def clean_text(
     stop_words: DataFrame,
     verb_forms: DataFrame,
     text_col: str = "t",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """(id, comment_text_clean) for rows of ``docs`` (one per id, text with a token).
+    """(id, comment_text_clean) and the columns ``keep`` for rows of ``docs`` (one per id, text with a token).
 
     Tokens go through slang, stop words, digit tokens and verb forms in that order,
     are joined with single spaces, lose ASCII punctuation, get URL / number /
@@ -125,15 +136,9 @@ def clean_text(
     """
     pairs = slang_pairs(slang)
     stop = tx.str_array_literal(stop_word_list(stop_words))
-    lemmas = verb_lemmas(verb_forms)
-    toks = docs.select("id", F.posexplode(tx.tokens(F.col(text_col))).alias("pos", "tok"))
-    step = toks.select("id", "pos", slang_lookup(pairs)(F.col("tok")).alias("tok"))
-    step = step.withColumn("keep", ~F.array_contains(stop, F.col("tok")) & ~F.col("tok").rlike(tx.DIGITS))
-    joined = step.join(F.broadcast(lemmas), step["tok"] == lemmas["form"], "left").select(
-        "id", "pos", "keep", F.coalesce("lemma", "tok").alias("tok")
-    )
-    regrouped = _regroup_tokens(joined, "tok", keep=F.col("keep"))
-    return regrouped.select("id", clean_tokens_to_text(F.array_join("tokens", " ")).alias("comment_text_clean"))
+    tokens = F.filter(normalize_slang_tokens(tx.tokens(F.col(text_col)), pairs), lambda x: ~F.array_contains(stop, x) & ~x.rlike(tx.DIGITS))
+    cleaned = docs.where(tx.has_token(F.col(text_col))).select("id", *keep, token_lookup(verb_lemmas(verb_forms))(tokens).alias("_tokens"))
+    return cleaned.select("id", *keep, clean_tokens_to_text(F.array_join("_tokens", " ")).alias("comment_text_clean"))
 
 
 # ---------------------------------------------------------------- clean-text features
@@ -168,17 +173,9 @@ def clean_text_features(cleaned: DataFrame, word_tags: DataFrame) -> DataFrame:
         tx.count_where(F.col("_ct"), lambda x: x.startswith("http") | x.startswith("www")).alias("num_website"),
         repeated_word_count(F.col("_ct")).alias("num_rep_words"),
     )
-    tags = word_tags.select(F.col("word").alias("_tw"), F.col("tag").alias("_tag"))
-    toks = counted.select("id", F.explode_outer("_ct").alias("_tok"))
-    tagged = toks.join(F.broadcast(tags), toks["_tok"] == tags["_tw"], "left").select(
-        "id", F.when(F.col("_tok").isNotNull(), F.coalesce("_tag", F.lit("NN"))).alias("_tag")
-    )
-    pos = tagged.groupBy("id").agg(
-        F.count_if(F.col("_tag").isin(NOUN_TAGS)).cast("int").alias("num_nouns"),
-        F.count_if(F.col("_tag").isin(ADJECTIVE_TAGS)).cast("int").alias("num_adjectives"),
-        F.count_if(F.col("_tag").isin(VERB_TAGS)).cast("int").alias("num_verbs"),
-    )
-    out = counted.join(pos, "id", "left")
+    tagged = counted.withColumn("_tags", token_lookup(word_tags.select("word", "tag"), "NN")(F.col("_ct")))
+    of_kind = lambda tags: tx.count_where(F.col("_tags"), lambda tag: tag.isin(tags))
+    out = tagged.withColumns({"num_nouns": of_kind(NOUN_TAGS), "num_adjectives": of_kind(ADJECTIVE_TAGS), "num_verbs": of_kind(VERB_TAGS)})
     return out.select(
         "id", "comment_text_clean", "num_website", "num_rep_words",
         tx.ratio(F.col("num_rep_words"), n).alias("percentage_repeated_word"),

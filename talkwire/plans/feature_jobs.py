@@ -278,10 +278,9 @@ def cleaned_docs(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFra
     """(id, comment_text_clean, num_words) for rows of ``docs`` whose decoded text has a token."""
     dec = tf.decoded_token_rows(docs, _lex(spark, data_dir, "emoji_names"))
     dec = dec.select("id", "t", F.size("_w").cast("int").alias("num_words"))
-    cleaned = cl.clean_text(
-        dec, _lex(spark, data_dir, "slang"), _lex(spark, data_dir, "stop_words"), _lex(spark, data_dir, "verb_forms")
+    return cl.clean_text(
+        dec, _lex(spark, data_dir, "slang"), _lex(spark, data_dir, "stop_words"), _lex(spark, data_dir, "verb_forms"), keep=("num_words",)
     )
-    return dec.select("id", "num_words").join(cleaned, "id")
 
 
 def clean_text(spark, data_dir):

@@ -85,3 +85,12 @@ def test_repeated_words(spark):
     df = spark.createDataFrame([(" ".join(["w"] * 10 + ["x"] * 11 + ["y"]),), ("",)], "t string")
     got = [r[0] for r in df.select(cl.repeated_word_count(tx.tokens(F.col("t")))).collect()]
     assert got == [11, 0]
+
+
+def test_documents_are_cleaned_without_regrouping_tokens(spark):
+    docs = spark.createDataFrame([("a", "He went , 12 home"), ("b", "the")], "id string, t string")
+    slang = spark.createDataFrame([(1, "brb", "be right back")], "entry_no long, token string, replacement string")
+    stop, verbs = spark.createDataFrame([("the",)], "word string"), spark.createDataFrame([("went", "go")], "form string, lemma string")
+    cleaned = cl.clean_text(docs, slang, stop, verbs)
+    assert "Exchange" not in cleaned._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange", "")
+    assert {r.id: r.comment_text_clean.split() for r in cleaned.collect()} == {"a": ["he", "go", "home"], "b": []}
