@@ -26,9 +26,7 @@ from talkwire.streaming import score_stream as ss
 def score_comment_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit binary relevance on the training comments, then score comments_test as a file stream."""
     base = work_dir or work_path(spark, "score_comment_stream")
-    train = tm.train_rows(spark, data_dir)
-    feats = tm.count_features(tm.term_counts_of(train, None))
-    model = tm.fit_nb(train, feats)
+    model = tm.fit_nb_counts(tm.stored_train_rows(spark, data_dir))
     ss.run_scoring(
         spark, model, os.path.join(data_dir, "comments_test*.parquet"), os.path.join(base, "sink"), os.path.join(base, "checkpoint"),
     )

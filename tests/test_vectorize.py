@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+from talkwire import LABELS
+from talkwire.operators import naive_bayes as nb
 from talkwire.operators import vectorize as vz
 from talkwire.plans import text_models as tm
 
@@ -40,3 +42,13 @@ def test_weights_are_the_same_with_a_vocabulary_too_large_to_send(spark, monkeyp
     monkeypatch.setattr(vz, "MOST_SENT_TERMS", 1)
     joined = rows()
     assert sent.keys() == joined.keys() and all(math.isclose(sent[k], joined[k]) for k in sent)
+
+
+def test_labels_travel_with_counts_and_small_models_are_sent(spark):
+    train = spark.createDataFrame([(i, text, *(int(i == "a" or k > 3) for k in range(len(LABELS)))) for i, text in TEXTS],
+                                  "id string, comment_text string, " + ", ".join(f"{l} int" for l in LABELS))
+    counts = tm.count_features(vz.count_terms(train, "train", vz.word_terms))
+    joined, carried = tm.fit_nb(train, counts), tm.fit_nb_counts(train)
+    assert sorted(joined.weights.collect()) == sorted(carried.weights.collect()) and joined.log_norm == carried.log_norm
+    plan = nb.document_sums(carried, counts.drop("split"), train.select("id"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [term" in plan
