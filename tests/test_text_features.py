@@ -113,3 +113,16 @@ def test_long_texts_of_many_short_parts_do_not_overflow(spark):
     mixed = "a\U0001F680" * 50_000
     texts = spark.createDataFrame([(mixed + "\U0001F600",)], "comment_text string")
     assert tf.emoji_decode(texts, names).head().comment_text == mixed + ":grin:"
+
+
+def test_blank_texts_and_stop_words_are_found_without_slow_searches(spark):
+    docs = spark.createDataFrame([("a", "ok 😀 then 🙄🤔 and 漢字"), ("b", " \n\t"), ("c", "😀"), ("d", None)], "id string, comment_text string")
+    emoji = spark.createDataFrame([("😀", "grin"), ("🤔", "think")], "emoji string, name string")
+    rows = tf.decoded_token_rows(docs, emoji)
+    assert {r.id: r.t for r in rows.collect()} == {"a": "ok :grin: then 🙄:think: and 漢字", "c": ":grin:"}
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert all("😀" not in line for line in plan.splitlines() if "Filter" in line)
+
+    counted = tf.surface_features(rows, [f"w{i}" for i in range(20)] + ["ok", "and"], [], []).select("id", "num_stopwords")
+    assert {r.id: r.num_stopwords for r in counted.collect()} == {"a": 2, "c": 0}
+    assert "INSET" in counted._jdf.queryExecution().optimizedPlan().toString()
