@@ -76,8 +76,7 @@ def normalize_slang_tokens(tokens: Column, pairs) -> Column:
 
 
 def remove_stopword_tokens(tokens: Column, stop_words: list[str]) -> Column:
-    stop = tx.str_array_literal(stop_words)
-    return F.filter(tokens, lambda x: ~F.array_contains(stop, x))
+    return F.filter(tokens, lambda x: ~x.isin(stop_words))
 
 
 def remove_digit_tokens(tokens: Column) -> Column:
@@ -135,8 +134,8 @@ def clean_text(
     elongation tags and are lower-cased.
     """
     pairs = slang_pairs(slang)
-    stop = tx.str_array_literal(stop_word_list(stop_words))
-    tokens = F.filter(normalize_slang_tokens(tx.tokens(F.col(text_col)), pairs), lambda x: ~F.array_contains(stop, x) & ~x.rlike(tx.DIGITS))
+    stop = stop_word_list(stop_words)
+    tokens = F.filter(normalize_slang_tokens(tx.tokens(F.col(text_col)), pairs), lambda x: ~x.isin(stop) & ~x.rlike(tx.DIGITS))
     cleaned = docs.where(tx.has_token(F.col(text_col))).select("id", *keep, token_lookup(verb_lemmas(verb_forms))(tokens).alias("_tokens"))
     return cleaned.select("id", *keep, clean_tokens_to_text(F.array_join("_tokens", " ")).alias("comment_text_clean"))
 
