@@ -7,8 +7,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from talkwire import LABELS
-from talkwire.operators.chain import fit_links, score_links
-from talkwire.operators.sparse import number_terms, vectors
+from talkwire.operators.chain import fit_links, score_links, with_earlier
+from talkwire.operators import vectorize as vz
+from talkwire.operators.sparse import number_terms, to_fit, vectors
 from talkwire.plans import text_models as tm
 
 
@@ -58,3 +59,34 @@ def test_margins_agree_with_predictions(spark, small_dir):
     got = tm.linear_svm(spark, small_dir)
     assert got.count() == len(LABELS) * tm.test_rows(spark, small_dir).count()
     assert got.where((F.col("margin") > 0).cast("int") != F.col("prediction")).count() == 0
+
+
+def test_document_vectors_are_built_without_a_shuffle(spark):
+    train = spark.createDataFrame([("a", "big dog big cat"), ("b", "dog"), ("c", "?")], "id string, comment_text string")
+    test = spark.createDataFrame([("x", "cat dog cow"), ("y", "")], "id string, comment_text string")
+    vocab = tm.numbered_vocabulary(train)
+    build = vz.vectorizer(vocab, vz.word_terms, 3)
+    assert "Exchange" not in build(test)._jdf.queryExecution().executedPlan().toString()
+
+    weights = {(r.split, r.id, r.term): r.weight for r in tm.tfidf_of(train, test).collect()}
+    terms = {r.idx: r.term for r in vocab.collect()}
+    assert terms == {0: "big", 1: "cat", 2: "dog"}
+    got = {(r.split, r.id): r.features for r in tm.tfidf_vectors(train, test).collect()}
+    assert set(got) == {("train", "a"), ("train", "b"), ("train", "c"), ("test", "x"), ("test", "y")}
+    entries = {(*key, terms[i]): v for key, f in got.items() for i, v in zip(f.indices.tolist(), f.values.tolist())}
+    assert entries == pytest.approx(weights)
+    counts = {r.id: r.features.toArray().tolist() for r in tm.count_vectors(train, test).collect()}
+    assert counts == {"a": [2, 1, 1], "b": [0, 0, 1], "c": [0, 0, 0], "x": [0, 1, 1], "y": [0, 0, 0]}
+
+
+def test_solvers_get_no_more_parts_than_cores(spark):
+    rows = spark.range(100).selectExpr("cast(id as double) as features").repartition(40)
+    assert to_fit(rows).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+def test_links_dont_carry_a_description_of_every_place(spark):
+    entries = spark.createDataFrame([("a", 0, 1.0), ("b", 1, 1.0)], "id string, idx long, value double")
+    rows = vectors(entries, spark.createDataFrame([("a", 1.0), ("b", 0.0)], "id string, one double"), ["id"], 5000)
+    joined = with_earlier(rows, ["one"])
+    assert len(joined.schema["_x"].json()) < 1000
+    assert {r.id: r._x.toArray()[-1] for r in joined.collect()} == {"a": 1.0, "b": 0.0}
