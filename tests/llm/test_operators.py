@@ -4,8 +4,10 @@ import os
 import random
 import re
 import string
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -258,3 +260,18 @@ def test_repeats_leave_other_columns_alone(spark):
     got = {r["hash"]: r for r in repeat_dedup.remove_repeats(docs, length=20).collect()}
     assert [(got[i]._text, got[i].copies) for i in (1, 2, 3)] == [("a", 5), ("b", 6), (None, None)]
     assert [bytes(got[i].kept) for i in (1, 2, 3)] == [b"0123", b"456", b""]
+
+
+def test_fitting_holds_the_marginals_of_few_texts_at_a_time(monkeypatch):
+    # Invented words; every other text counts as toxic.
+    texts = [[f"w{(i * 31 + k * k) % 97}" for k in range(1000)] for i in range(400)]
+    labels = np.arange(400) % 2
+    tracemalloc.start()
+    whole = toxicity._fit_chain(texts, labels, rounds=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
+    monkeypatch.setattr(toxicity, "PIECE_WORDS", 500)
+    single = toxicity._fit_chain(texts[:40], labels[:40], rounds=2)
+    monkeypatch.setattr(toxicity, "PIECE_WORDS", 10**9)
+    assert np.allclose(single[2], toxicity._fit_chain(texts[:40], labels[:40], rounds=2)[2]) and len(whole[2]) == 400_000
