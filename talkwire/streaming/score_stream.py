@@ -27,8 +27,7 @@ from talkwire.sources.tables import COMMENTS_TEST_SCHEMA
 def score_batch(model: nb.ComplementNBModel, batch: DataFrame, t: float = 0.5) -> DataFrame:
     """(id, six 0/1 labels) for rows of a batch with non-null text."""
     rows = batch.where(F.col("comment_text").isNotNull()).select("id", "comment_text")
-    feats = vz.count_terms(rows, "batch", vz.word_terms).select("id", "term", F.col("count").cast("double").alias("value"))
-    probs = nb.binary_relevance_probs(model, nb.document_sums(model, feats, rows.select("id")))
+    probs = nb.binary_relevance_probs(model, nb.text_sums(model, rows, vz.word_terms))
     return probs.select("id", *[ev.threshold(F.col(f"prob_{l}"), t).alias(l) for l in LABELS])
 
 

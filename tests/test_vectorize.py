@@ -9,6 +9,7 @@ from talkwire import LABELS
 from talkwire.operators import naive_bayes as nb
 from talkwire.operators import vectorize as vz
 from talkwire.plans import text_models as tm
+from talkwire.streaming.score_stream import score_batch
 
 TEXTS = [("a", "To be or not\tto  be"), ("b", "é x"), ("c", " "), ("d", "to \U0001f600 be"), ("e", "")]
 
@@ -52,3 +53,20 @@ def test_labels_travel_with_counts_and_small_models_are_sent(spark):
     assert sorted(joined.weights.collect()) == sorted(carried.weights.collect()) and joined.log_norm == carried.log_norm
     plan = nb.document_sums(carried, counts.drop("split"), train.select("id"))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin [term" in plan
+
+
+def test_texts_are_scored_without_sending_their_terms_between_tasks(spark, monkeypatch):
+    train = spark.createDataFrame([(i, text, *(int(i == "a" or k > 3) for k in range(len(LABELS)))) for i, text in TEXTS],
+                                  "id string, comment_text string, " + ", ".join(f"{l} int" for l in LABELS))
+    model = tm.fit_nb_counts(train)
+    docs = spark.createDataFrame([*TEXTS, ("f", "be unknown"), ("g", "unknown"), ("h", "be unknown")], "id string, comment_text string")
+    rows = lambda: {r.id: r[1:] for r in score_batch(model, docs).collect()}
+    sums = nb.text_sums(model, docs, vz.word_terms)
+    assert not _exchanges(sums)
+    got = {r.id: r.asDict() for r in sums.collect()}
+    counts = tm.count_features(vz.count_terms(docs, "test", vz.word_terms)).drop("split")
+    for r in nb.document_sums(model, counts, docs.select("id")).collect():
+        assert all(math.isclose(v, got[r.id][c], abs_tol=1e-12) for c, v in r.asDict().items() if c != "id")
+    sent = rows()
+    monkeypatch.setattr(nb, "MOST_SENT_TERMS", 1)
+    assert len(sent) == len(TEXTS) + 3 and rows() == sent
