@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkwire import storage
 from talkwire.functions import text as tx
+from talkwire.operators import languages
 from talkwire.operators import text_features as tf
 from talkwire.operators import vectorize as vz
 from talkwire.operators.embeddings import mean_vectors
@@ -85,30 +83,14 @@ def word_embeddings(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 # ---------------------------------------------------------------- language tags
 
-def char_grams(text, n_max: int = 3):
-    return vz.char_wb_ngrams(text, 1, n_max)
-
-
 def language_detection(spark: SparkSession, data_dir: str, num_features: int = 1 << 18) -> DataFrame:
     """Tag each comment with a language learned from the labelled ``documents`` table.
 
-    Character n-grams (1 to 3, inside word boundaries) are hashed into a fixed-width
-    vector and a multinomial naive Bayes model is fitted on documents with a language.
+    Character n-grams (1 to 3, inside word boundaries) are hashed into ``num_features`` buckets
+    and a multinomial naive Bayes model is fitted on documents with a language.
     """
     labelled = spark.read.parquet(tb.table_path(data_dir, "documents")).where(
         F.col("lang").isNotNull() & F.col("text").isNotNull()
     )
-    langs = [r.lang for r in labelled.select("lang").distinct().orderBy("lang").collect()]
-    index = {l: float(i) for i, l in enumerate(langs)}
-    mapping = F.create_map(*[x for l, i in index.items() for x in (F.lit(l), F.lit(i))])
-    hashing = HashingTF(numFeatures=num_features, inputCol="_g", outputCol="_f")
-    train = hashing.transform(labelled.select(char_grams(F.col("text")).alias("_g"), mapping[F.col("lang")].alias("_y")))
-    model = NaiveBayes(featuresCol="_f", labelCol="_y", modelType="multinomial", smoothing=1.0).fit(train)
     docs = tb.distinct_comments(tb.read_comments(spark, data_dir)).where(F.col("comment_text").isNotNull())
-    scored = model.transform(hashing.transform(docs.select("id", char_grams(F.col("comment_text")).alias("_g"))))
-    names = F.array(*[F.lit(l) for l in langs])
-    return scored.select(
-        "id",
-        F.element_at(names, F.col("prediction").cast("int") + 1).alias("language"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    )
+    return languages.tag(docs, languages.fit(labelled, num_features))
