@@ -70,3 +70,16 @@ def test_texts_are_scored_without_sending_their_terms_between_tasks(spark, monke
     sent = rows()
     monkeypatch.setattr(nb, "MOST_SENT_TERMS", 1)
     assert len(sent) == len(TEXTS) + 3 and rows() == sent
+
+
+def test_a_task_sends_each_term_once_for_all_its_documents(spark):
+    docs = spark.createDataFrame([("a", "to be to", 1), ("b", "to go", 0), ("c", "be", None), ("d", None, 1)], "id string, comment_text string, toxic int").coalesce(1)
+    totals = vz.term_totals(docs, vz.word_terms, ["toxic"])
+    assert {tuple(r) for r in totals.collect()} == {("to", 3.0, 2.0), ("be", 2.0, 1.0), ("go", 1.0, 0.0)}
+
+
+def test_probabilities_meet_true_labels_once_per_comment(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(tm.ev, "auc_by_label", lambda scored, score_col: scored)
+    scored = tm.roc_auc_by_label(spark, small_dir)
+    assert scored.columns == ["label", "probability", "truth"]
+    assert "HashAggregate" not in scored._jdf.queryExecution().executedPlan().toString()
