@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from talkwire import LABELS
 from talkwire.operators import naive_bayes as nb
 from talkwire.operators import vectorize as vz
@@ -78,8 +80,12 @@ def test_a_task_sends_each_term_once_for_all_its_documents(spark):
     assert {tuple(r) for r in totals.collect()} == {("to", 3.0, 2.0), ("be", 2.0, 1.0), ("go", 1.0, 0.0)}
 
 
-def test_probabilities_meet_true_labels_once_per_comment(spark, small_dir, monkeypatch):
+def test_probabilities_meet_true_labels_once_per_comment(spark, tmp_path, monkeypatch):
+    docs, columns = spark.createDataFrame(TEXTS, "id string, comment_text string"), [F.lit(0).alias(l) for l in LABELS]
+    docs.write.parquet(f"{tmp_path}/comments_test.parquet")
+    docs.select("id", F.lit(1).cast("long").alias("row_index"), "comment_text", *columns).write.parquet(f"{tmp_path}/comments.parquet")
+    docs.select("id", *columns).write.parquet(f"{tmp_path}/test_labels.parquet")
     monkeypatch.setattr(tm.ev, "auc_by_label", lambda scored, score_col: scored)
-    scored = tm.roc_auc_by_label(spark, small_dir)
-    assert scored.columns == ["label", "probability", "truth"]
+    scored = tm.roc_auc_by_label(spark, str(tmp_path))
+    assert scored.columns == ["label", "probability", "truth"] and scored.count() == len(TEXTS) * len(LABELS)
     assert "HashAggregate" not in scored._jdf.queryExecution().executedPlan().toString()
