@@ -36,3 +36,22 @@ def test_words_of_like_company_lie_close(spark):
     like = lambda a, b: vectors[a] @ vectors[b] / np.linalg.norm(vectors[a]) / np.linalg.norm(vectors[b])
     assert min(like("tea", "juice"), like("saw", "drill")) > max(like("tea", "saw"), like("juice", "drill"))
     assert embeddings.mean_vectors(docs.where("false")).count() == 0
+
+
+def test_vectors_are_the_largest_singular_vectors(spark, monkeypatch):
+    """Products of word vectors equal those of a full decomposition, also when vectors are sent in slices."""
+    rng = random.Random(3)
+    # Words of either half meet only each other, which gives two strong axes.
+    texts = [([f"w{half + int(rng.expovariate(0.4)) % 10:02d}" for _ in range(12)], 1) for half in (0, 10) for _ in range(40)]
+    n = np.zeros((20, 20))
+    for words, _ in texts:
+        for i, w in enumerate(words):
+            for c in words[max(0, i - 2) : i] + words[i + 1 : i + 3]:
+                n[int(w[1:]), int(c[1:])] += 1
+    sums = n.sum(0)
+    left, strength, _ = np.linalg.svd(np.log(np.maximum(n * n.sum() / np.outer(sums, sums), 1.0)))
+    want = left[:, :2] * strength[:2] @ left[:, :2].T
+    monkeypatch.setattr(embeddings, "MOST_SENT_NUMBERS", 20)
+    found = embeddings.word_vectors(spark.createDataFrame(texts, "words array<string>, copies long"), dim=2, window=2, min_count=1, rounds=12)
+    vectors = np.array([r.vector for r in found.orderBy("word").collect()])
+    assert np.allclose(vectors @ vectors.T, want, atol=0.05)
