@@ -18,6 +18,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ UNKNOWN_PENALTY = 10.0
 MEMO_STRETCHES, MEMO_PAIRS = 200_000, 200_000
 BATCH_ROWS = 256
 INFINITE = float("inf")
+# Sizes that are tried where no longer piece starts.
+SHORT = (3, 2, 1)
 
 
 def default_model() -> str:
@@ -56,9 +59,7 @@ class PieceTransducer:
         self.unknown = next(i for i, (_, _, kind) in enumerate(shown) if kind == UNKNOWN)
         self.lowest = min((score for _, score in self.arcs.values()), default=0.0) - UNKNOWN_PENALTY
         self.longest = max(map(len, self.arcs), default=1)
-        self.reach: dict[str, int] = {}  # the longest piece by its first two characters
-        for piece in self.arcs:
-            self.reach[piece[:2]] = max(self.reach.get(piece[:2], 1), len(piece))
+        self.sizes = self._sizes()
         self.text_of = [self._bytes_of(p, kind) for p, _, kind in shown]
         self.stretch = self._cuts()
         self.memo: dict[str, bytes] = {}
@@ -70,6 +71,14 @@ class PieceTransducer:
             return bytes([int(piece[1:-1], 16)])
         return b"" if kind == CONTROL else " ⁇ ".encode() if kind == UNKNOWN else piece.encode()
 
+    def _sizes(self) -> dict[str, tuple[int, ...]]:
+        """The sizes, largest first, of all pieces that may start with given four characters or end within them."""
+        found: dict[str, set[int]] = {}
+        for piece in self.arcs:
+            if len(piece) > SHORT[0]:
+                found.setdefault(piece[: SHORT[0] + 1], set()).add(len(piece))
+        return {start: (*sorted(sizes, reverse=True), *(n for n in SHORT if n == 1 or start[:n] in self.arcs)) for start, sizes in found.items()}
+
     def _cuts(self) -> re.Pattern:
         """A pattern for stretches that no piece reaches across: letters or other characters after spaces, if pieces
         allow it, else whatever follows spaces, else the whole text."""
@@ -91,14 +100,15 @@ class PieceTransducer:
 
     def _merged(self, text: str) -> list[str]:
         """Join neighbours into the piece of the highest score, leftmost first, until none is left."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max((self.arcs[a + b][1], -i) if a + b in self.arcs else (-INFINITE, -i)
-                            for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if score == -INFINITE:
-                break
-            parts[-at : 2 - at] = ["".join(parts[-at : 2 - at])]
-        return parts
+        parts, arcs = list(text), self.arcs
+        while True:
+            best, at = -INFINITE, 0
+            for i, pair in enumerate(map(add, parts, parts[1:])):
+                if pair in arcs and arcs[pair][1] > best:
+                    best, at = arcs[pair][1], i
+            if best == -INFINITE:
+                return parts
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def _stay_apart(self, before: str, piece: str) -> bool:
         """Whether merging two pieces on their own gives just these two; an empty ``before`` is the start."""
@@ -112,24 +122,24 @@ class PieceTransducer:
 
         Only one free path leads to each place, so a place that led nowhere is never tried again.
         """
-        n, reach, apart, at = len(text), self.reach, self.apart, 0
+        n, arcs, sizes, apart, at, before = len(text), self.arcs, self.sizes, self.apart, 0, ""
         path: list[str] = []
-        untried = [min(n, reach.get(text[:2], 1))]
+        untried = [iter(sizes.get(text[: SHORT[0] + 1], SHORT))]
         while at < n:
-            before = path[-1] if path else ""
-            for size in range(untried[-1], 0, -1):
+            for size in untried[-1]:
                 piece = text[at : at + size]
-                if piece in self.arcs or size == 1:
+                if piece in arcs or size == 1:
                     free = apart.get((before, piece))
                     if free or free is None and self._stay_apart(before, piece):
-                        untried[-1] = size - 1
                         path.append(piece)
-                        at += size
-                        untried.append(min(n - at, reach.get(text[at : at + 2], 1)))
+                        before = piece
+                        at += len(piece)
+                        untried.append(iter(sizes.get(text[at : at + SHORT[0] + 1], SHORT)))
                         break
             else:
                 untried.pop()
                 at -= len(path.pop())
+                before = path[-1] if path else ""
         return path
 
     def _least_path(self, text: str) -> list[str]:

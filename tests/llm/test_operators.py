@@ -159,6 +159,16 @@ def test_pieces_equal_the_library_and_decode(docs):
         assert (r.piece_ids, r.decoded) == ((None, None) if r.text is None else (right.encode(r.text), r.text))
 
 
+def test_sizes_tried_at_a_place_cover_its_pieces():
+    """No piece is missed, and beyond three characters only sizes of pieces that start alike are tried."""
+    with open(sentencepiece.default_model(), "rb") as file:
+        machine = sentencepiece.PieceTransducer(file.read())
+    for text in ["the", "then another", " international", "zqxj", " über", "ab"]:
+        tried = machine.sizes.get(text[:4], sentencepiece.SHORT)
+        assert {n for n in range(1, len(text) + 1) if text[:n] in machine.arcs} <= set(tried)
+        assert all(n <= 3 or any(len(p) == n and p[:4] == text[:4] for p in machine.arcs) for n in tried)
+
+
 def test_stand_ins_are_distinct_and_consistent(spark):
     # Invented people and numbers.
     text = "Mail anna.b@x.org, ANNA.B@X.ORG; call +1 (383) 555-6083 or 383-555-6083; 10.2.3.4; Frau Schmidt, Dr. Anna Schmidt"
