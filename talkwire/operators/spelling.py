apply_spelling: split texts into words twice, not five times

Symptom: the job split every comment into words five times and moved all tokens through two shuffles, although few words change.
Evidence: on 0.05 GB: 1780 CPU seconds a GB, 695 MB shuffled, 11 MB spilled, 356616 rows read, 15 exchanges in the plan, most memory in a task 201 MB.
Fix: find the distinct words once and carry known and unmatched words through outer joins; look tokens up only among words that change, in a stored table that Spark broadcasts while it is small. Larger tables are still joined by a shuffle.
Effect: at 1 GB of input CPU 1182 -> 562 s, shuffle 6.64 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 9.12 -> 2.67 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 202 -> 240 MB; at 6 GB of input CPU 4804 -> 2642 s, shuffle 38.65 -> 4.33 GB, spill 11.75 -> 11.44 GB, read 55.81 -> 16.24 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1135 -> 568 s, shuffle 6.64 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 2.67 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 202 -> 240 MB.

@@ -20,6 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from talkwire import storage
+from talkwire.functions import text as tx
+
 ALPHA_RUN = r"[a-z]+"
 MAX_EDITS = 2
 
@@ -97,55 +100,47 @@ def damerau_distance(a: str, b: str) -> int:
 
 @F.pandas_udf(T.IntegerType())
 def damerau_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([damerau_distance(x, y) for x, y in zip(a, b)], dtype="int32")
+    """Null where ``b`` is null."""
+    return pd.Series([damerau_distance(x, y) if isinstance(y, str) else None for x, y in zip(a, b)], dtype="Int32")
 
 
 def spelling_suggestions(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     """(word, correction, tier) for each distinct word of ``words`` (column ``word``).
 
-    ``dictionary`` holds (word, rank); lower rank is better.
+    ``dictionary`` holds (word, rank); lower rank is better. Known words and words without a
+    near dictionary word stay in the outer joins, so that the distinct words are found once.
     """
-    distinct = words.select("word").distinct()
     dic = dictionary.select(F.col("word").alias("dword"), F.col("rank"))
     max_len = dic.agg(F.max(F.length("dword"))).collect()[0][0] or 0
-    known = distinct.join(dic, distinct["word"] == dic["dword"], "left_semi")
-    unknown = distinct.join(dic, distinct["word"] == dic["dword"], "left_anti").where(
-        F.length("word") <= F.lit(max_len + MAX_EDITS)
-    )
-    wkeys = unknown.select("word", F.explode(deletion_keys(F.col("word"))).alias("key"))
+    listed = dic.select(F.col("dword").alias("listed"))
+    distinct = words.select("word").distinct().join(listed, F.col("word") == F.col("listed"), "left")
+    unknown = F.col("listed").isNull() & (F.length("word") <= max_len + MAX_EDITS)
+    wkeys = distinct.select("word", "listed", F.explode_outer(F.when(unknown, deletion_keys(F.col("word")))).alias("wkey"))
     dkeys = dic.select("dword", "rank", F.explode(deletion_keys(F.col("dword"))).alias("key"))
-    pairs = (
-        wkeys.join(dkeys, "key")
-        .select("word", "dword", "rank")
-        .distinct()
-        .where(
-            (F.abs(F.length("word") - F.length("dword")) <= MAX_EDITS)
-            & (F.levenshtein("word", "dword", 2 * MAX_EDITS) >= 0)
-        )
+    near = (
+        (F.col("wkey") == F.col("key"))
+        & (F.abs(F.length("word") - F.length("dword")) <= MAX_EDITS)
+        & (F.levenshtein("word", "dword", 2 * MAX_EDITS) >= 0)
     )
-    scored = pairs.withColumn("tier", damerau_udf("word", "dword")).where(F.col("tier") <= MAX_EDITS)
-    best = scored.groupBy("word").agg(
-        F.min_by(F.struct("tier", "dword"), F.struct("tier", "rank", "dword")).alias("b")
+    pairs = wkeys.join(dkeys, near, "left").select("word", "listed", "dword", "rank")
+    scored = pairs.withColumn("tier", damerau_udf("word", "dword"))
+    best = scored.groupBy("word", "listed").agg(
+        F.min_by(F.struct("tier", "dword"), F.when(F.col("tier") <= MAX_EDITS, F.struct("tier", "rank", "dword"))).alias("b")
     )
-    far = distinct.join(known, "word", "left_anti").join(best, "word", "left")
-    return known.select("word", F.col("word").alias("correction"), F.lit(0).alias("tier")).unionByName(
-        far.select(
-            "word",
-            F.coalesce(F.col("b.dword"), F.col("word")).alias("correction"),
-            F.coalesce(F.col("b.tier"), F.lit(3)).cast("int").alias("tier"),
-        )
+    return best.select(
+        "word",
+        F.coalesce(F.col("b.dword"), F.col("word")).alias("correction"),
+        F.when(F.col("listed").isNotNull(), 0).otherwise(F.coalesce(F.col("b.tier"), F.lit(3))).cast("int").alias("tier"),
     )
 
 
 def apply_spelling(docs: DataFrame, corrections: DataFrame, text_col: str = "comment_text") -> DataFrame:
     """(id, corrected_text): lower-cased tokens, a-z tokens replaced by their correction."""
-    from talkwire.functions import text as tx
-
     toks = docs.select("id", F.posexplode(tx.tokens(F.lower(F.col(text_col)))).alias("pos", "tok"))
-    fix = corrections.select(F.col("word").alias("_w"), "correction")
-    joined = toks.join(fix, toks["tok"] == fix["_w"], "left").select(
-        "id", "pos", F.when(F.col("tok").rlike("^[a-z]+$"), F.coalesce("correction", "tok")).otherwise(F.col("tok")).alias("tok")
-    )
+    fix = corrections.where(F.col("word").rlike("^[a-z]+$") & (F.col("word") != F.col("correction")))
+    # Stored, so that Spark knows the table's size and sends it to all tasks while it is small.
+    fix = storage.stored(fix.select(F.col("word").alias("_w"), "correction"), "spelling-changes")
+    joined = toks.join(fix, toks["tok"] == fix["_w"], "left").select("id", "pos", F.coalesce("correction", "tok").alias("tok"))
     return joined.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("pos", "tok"))).alias("_t")).select(
         "id", F.array_join(F.transform("_t", lambda s: s["tok"]), " ").alias("corrected_text")
     )
