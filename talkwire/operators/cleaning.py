clean_text_features: clean each text twice, not four times

Symptom: nearly all time went into one stage that rewrites text; the same text was cleaned again for each column beside the tag lookup.
Evidence: on 0.05 GB: 1718 CPU seconds a GB, of these 1648 in the JVM. The optimized plan held the cleaning rules four times; a tenth of the samples compared tokens with slang keys one by one.
Fix: look tags up in a step before the other columns, look slang keys up by hash before the map is read, and sort tokens only where enough of them repeat.
Effect: at 1 GB of input CPU 1213 -> 839 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 93 -> 62 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 6017 -> 3848 s, shuffle 4.20 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 114 -> 74 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1182 -> 815 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 91 -> 59 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -68,7 +68,9 @@ def scrub_identifiers(text: Column) -> Column:
 
 def slang_lookup(pairs) -> callable:
     lookup = tx.map_literal(pairs)
-    return lambda x: F.coalesce(F.element_at(lookup, F.lower(x)), x)
+    keys = [key for key, _ in pairs]
+    # Most tokens are no slang. The list of keys is looked up by hash, but a literal map is read from its start.
+    return lambda x: F.when(F.lower(x).isin(keys), F.coalesce(F.element_at(lookup, F.lower(x)), x)).otherwise(x)
 
 
 def normalize_slang_tokens(tokens: Column, pairs) -> Column:
@@ -143,7 +145,7 @@ def clean_text(
 # ---------------------------------------------------------------- clean-text features
 
 def repeated_word_count(tokens: Column, min_count: int = 10) -> Column:
-    """Sum of occurrences of tokens seen more than ``min_count`` times, by one sorted pass."""
+    """Sum of occurrences of tokens seen more than ``min_count`` times, by one sorted pass where there can be any."""
     init = F.struct(F.lit(None).cast("string").alias("prev"), F.lit(0).alias("run"), F.lit(0).alias("total"))
 
     def close(run: Column) -> Column:
@@ -155,7 +157,9 @@ def repeated_word_count(tokens: Column, min_count: int = 10) -> Column:
             same, F.struct(x.alias("prev"), (acc["run"] + 1).alias("run"), acc["total"].alias("total"))
         ).otherwise(F.struct(x.alias("prev"), F.lit(1).alias("run"), (acc["total"] + close(acc["run"])).alias("total")))
 
-    return F.aggregate(F.array_sort(tokens), init, step, lambda acc: acc["total"] + close(acc["run"])).cast("int")
+    total = F.aggregate(F.array_sort(tokens), init, step, lambda acc: acc["total"] + close(acc["run"]))
+    repeats = F.size(tokens) - F.size(F.array_distinct(tokens))
+    return F.when(repeats >= min_count, total).when(tokens.isNotNull(), 0).cast("int")
 
 
 def clean_text_features(cleaned: DataFrame, word_tags: DataFrame) -> DataFrame:
@@ -166,15 +170,15 @@ def clean_text_features(cleaned: DataFrame, word_tags: DataFrame) -> DataFrame:
     """
     c = F.col("comment_text_clean")
     n = F.col("num_words")
-    base = cleaned.select("id", "comment_text_clean", "num_words", tx.tokens(c).alias("_ct"))
-    counted = base.select(
-        "id", "comment_text_clean", "num_words", "_ct",
-        tx.count_where(F.col("_ct"), lambda x: x.startswith("http") | x.startswith("www")).alias("num_website"),
-        repeated_word_count(F.col("_ct")).alias("num_rep_words"),
-    )
-    tagged = counted.withColumn("_tags", token_lookup(word_tags.select("word", "tag"), "NN")(F.col("_ct")))
+    # Tags are looked up in a step of their own, before all else: Spark cleans the text again for each
+    # column that stands beside the lookup and needs the clean text.
+    tagged = cleaned.select("id", "comment_text_clean", "num_words", token_lookup(word_tags.select("word", "tag"), "NN")(tx.tokens(c)).alias("_tags"))
+    counted = tagged.withColumn("_ct", tx.tokens(c)).withColumns({
+        "num_website": tx.count_where(F.col("_ct"), lambda x: x.startswith("http") | x.startswith("www")),
+        "num_rep_words": repeated_word_count(F.col("_ct")),
+    })
     of_kind = lambda tags: tx.count_where(F.col("_tags"), lambda tag: tag.isin(tags))
-    out = tagged.withColumns({"num_nouns": of_kind(NOUN_TAGS), "num_adjectives": of_kind(ADJECTIVE_TAGS), "num_verbs": of_kind(VERB_TAGS)})
+    out = counted.withColumns({"num_nouns": of_kind(NOUN_TAGS), "num_adjectives": of_kind(ADJECTIVE_TAGS), "num_verbs": of_kind(VERB_TAGS)})
     return out.select(
         "id", "comment_text_clean", "num_website", "num_rep_words",
         tx.ratio(F.col("num_rep_words"), n).alias("percentage_repeated_word"),

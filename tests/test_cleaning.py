@@ -82,9 +82,21 @@ def test_social_tags(spark):
 
 
 def test_repeated_words(spark):
-    df = spark.createDataFrame([(" ".join(["w"] * 10 + ["x"] * 11 + ["y"]),), ("",)], "t string")
+    df = spark.createDataFrame([(" ".join(["w"] * 10 + ["x"] * 11 + ["y"]),), ("x " * 11,), ("x " * 10,), ("a a b b c c " * 3,), ("",), (None,)], "t string")
     got = [r[0] for r in df.select(cl.repeated_word_count(tx.tokens(F.col("t")))).collect()]
-    assert got == [11, 0]
+    assert got == [11, 11, 0, 0, 0, None]
+
+
+def test_features_clean_each_text_twice_at_most(spark):
+    docs = spark.createDataFrame([("a", "He went went home 2x http://b.c", 6), ("b", "the", 1), ("c", None, None)], "id string, t string, num_words int")
+    slang = spark.createDataFrame([(1, "brb", "be right back")], "entry_no long, token string, replacement string")
+    stop, verbs = spark.createDataFrame([("the",)], "word string"), spark.createDataFrame([("went", "go")], "form string, lemma string")
+    tags = spark.createDataFrame([("go", "VB"), ("he", "PRP")], "word string, tag string")
+    features = cl.clean_text_features(cl.clean_text(docs, slang, stop, verbs, keep=("num_words",)), tags)
+    # Once for the lookup of tags, once for all other columns.
+    assert features._jdf.queryExecution().optimizedPlan().toString().count(cl.CLEAN_RULES[0][0]) == 2
+    got = {r.id: (r.comment_text_clean, r.num_website, r.num_rep_words, r.num_nouns, r.num_verbs, r.percentage_verbs) for r in features.collect()}
+    assert got == {"a": ("he go go home <number>x httpbc", 1, 0, 3, 2, 2 / 6), "b": ("", 0, 0, 0, 0, 0.0)}
 
 
 def test_documents_are_cleaned_without_regrouping_tokens(spark):
