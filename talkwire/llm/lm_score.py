op5_lm_scoring: search for each distinct word once, shuffle word counts less

Symptom: shuffled data grew faster than the documents, as beyond a million repeated words the counts of further words are joined to the texts; each occurrence of a word was also searched for in a table that grows with the documents.
Evidence: 0.10 to 0.51 GB: 35 to 280 MB shuffled, a power of 1.30. On 0.51 GB: scoring 167 task seconds, collecting further words 57, training 358. Searching took twice as long as finding the words in a trial on 8000 documents.
Fix: search for distinct words in sorted order; join counts before copies of a text are merged, which drops words that occur once and saves a shuffle.
Effect: at 0.6 GB of input CPU 854 -> 812 s, shuffle 0.24 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 3.09 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 111 -> 184 MB; at 6 GB of input CPU 7932 -> 5632 s, shuffle 1.83 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 30.43 -> 30.43 GB, longest task 48 -> 42 s, peak JVM execution memory of a task 252 -> 587 MB; with hot keys, at 0.6 GB of input CPU 379 -> 273 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -61,6 +61,13 @@ def _look_up(hashes: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, table[at] == hashes
 
 
+def _look_up_rare(hashes: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As _look_up, for a large table: each distinct hash is searched for once, in order, which misses the cache less."""
+    distinct, place = np.unique(hashes, return_inverse=True)
+    at, known = _look_up(distinct, table)
+    return at[place], known[place]
+
+
 def common_words(docs: DataFrame, text_col: str = "text", most_sent: int = MOST_SENT_WORDS) -> Vocabulary:
     """Count the words of all documents and find the commonest."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,14 +196,16 @@ def _other_counts(docs: DataFrame, words: Vocabulary, text_col: str) -> DataFram
         common, sent = shared.value
         for batch in slices(batches, "text"):
             found = find_words(*text_bytes(batch.column("text")), INSIDE)
-            other = ~_look_up(found.hash, sent)[1]
-            other[other] = ~_look_up(found.hash[other], common)[1]
+            other = ~_look_up(found.hash, common)[1]
+            other[other] = ~_look_up_rare(found.hash[other], sent)[1]
             (text, word), times = np.unique(np.stack([found.text[other], found.hash[other].view(np.int64)]), axis=1, return_counts=True)
             yield pa.RecordBatch.from_arrays([batch.column("_hash").take(pa.array(text)), pa.array(word), pa.array(times, pa.int64())], ["_hash", "word", "times"])
 
     texts = docs.select(F.xxhash64(text_col).alias("_hash"), F.col(text_col).alias("text"))
-    once = texts.mapInArrow(find, "_hash long, word long, times long").groupBy("_hash", "word").agg(F.max("times").alias("times"))
-    return once.join(words.others, "word").groupBy("_hash").agg(F.sum(F.col("times") * F.log("n")).alias("_more"))
+    # Joined first: this drops words that occur once, and leaves a word's rows together for counting copies of a text once.
+    counted = texts.mapInArrow(find, "_hash long, word long, times long").join(words.others, "word")
+    once = counted.groupBy("_hash", "word", "n").agg(F.max("times").alias("times"))
+    return once.groupBy("_hash").agg(F.sum(F.col("times") * F.log("n")).alias("_more"))
 
 
 def score(docs: DataFrame, words: Vocabulary, weights: np.ndarray, text_col: str = "text") -> DataFrame:
@@ -214,8 +223,9 @@ def score(docs: DataFrame, words: Vocabulary, weights: np.ndarray, text_col: str
         network = Network(weights)
         for batch in slices(batches, text_col):
             own, around, found = _symbols(batch.column(text_col), common)
-            logs, (at, known) = -totals[own], _look_up(found.hash, sent)
-            logs[known] += counts[at[known]]
+            logs, rare = -totals[own], np.flatnonzero(own >= COMMON)
+            at, known = _look_up_rare(found.hash[rare], sent)
+            logs[rare[known]] += counts[at[known]]
             for i in range(0, len(own), 4096):
                 part = own[i : i + 4096]
                 logs[i : i + 4096] += network.foresee(around[:, i : i + 4096])[1][np.arange(len(part)), part]

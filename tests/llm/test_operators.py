@@ -236,6 +236,25 @@ def test_rare_words_of_one_ending_score_by_their_counts(spark):
     assert joined == pytest.approx(got) and len(joined) == len(rows)
 
 
+def test_counts_of_further_words_are_shuffled_by_word_once(spark):
+    # Invented words; two texts are copies, one is null and one has no words.
+    texts = [" ".join(f"w{i}" for i in range(200))] * 2 + ["w150 w150 rare w199", None, ""]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    every, few = lm_score.common_words(table), lm_score.common_words(table, most_sent=1)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        weights = lm_score.Network().flat()
+        joined = lm_score.score(table, few, weights)
+        shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", joined._jdf.queryExecution().executedPlan().toString())
+        assert sum("word#" in keys for keys in shuffles) == 2  # the texts' words and their counts
+        got = {r.doc_id: r.log_likelihood for r in joined.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == pytest.approx({r.doc_id: r.log_likelihood for r in lm_score.score(table, every, weights).collect()})
+    assert got[0] == got[1] < 0 and got[3] == got[4] == 0
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     import corpus_pipeline
 
